@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltyspark.operators.dedup import keep_first
 from loyaltyspark.plans import activity as act
+from loyaltyspark.plans import analysis as ana
 from loyaltyspark.plans import audit as aud
 from loyaltyspark.plans import members as mem
 from loyaltyspark.plans import reference_tables as ref
+from loyaltyspark.plans import maintenance as mnt
 from loyaltyspark.plans import reports as rep
+from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.tables import LandingTables
 
@@ -147,7 +149,140 @@ def tier_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return rep.tier_monthly_trend(t.members, t.activity)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "act", "aud", "mem", "ref", "rep", "CleanTables", "LandingTables",
-    "keep_first", "annotations",
-}]
+# Analyses ---------------------------------------------------------------------------
+
+
+def member_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.member_lifetime_summary(t.members, t.activity)
+
+
+def members_without_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.members_without_activity(t.members, t.activity)
+
+
+def activity_after_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.activity_after_cancellation(t.members, t.activity)
+
+
+def cohort_activity_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.cohort_activity_retention(t.members, t.activity)
+
+
+def monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.monthly_active_members(CleanTables(spark, source_dir).activity)
+
+
+def enrollment_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.enrollment_by_month_type(CleanTables(spark, source_dir).members)
+
+
+def churn_by_enrollment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.churn_by_enrollment_type(CleanTables(spark, source_dir).members)
+
+
+def churn_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.churn_by_province(CleanTables(spark, source_dir).members)
+
+
+def province_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.province_label_variants(CleanTables(spark, source_dir).members)
+
+
+def points_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.points_running_balance(CleanTables(spark, source_dir).activity)
+
+
+def monthly_trend_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.monthly_trend_change(CleanTables(spark, source_dir).activity)
+
+
+def member_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.member_month_gaps(CleanTables(spark, source_dir).activity)
+
+
+def duplicate_member_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    text = mem.cleaned_text(t.raw.members())
+    keys = mem.parsed_fields(text).select("line_no", "loyalty_number")
+    first = mem.valid_first_lines(t.member_lines).select("loyalty_number", "line_no")
+    return ana.duplicate_member_conflicts(text, keys, first)
+
+
+def quarterly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.quarterly_activity(t.activity, t.calendar)
+
+
+def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.late_arrivals_by_month(CleanTables(spark, source_dir).feed)
+
+
+def redelivered_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ana.redelivered_feed_rows(LandingTables(spark, source_dir).activity())
+
+
+# Validation -------------------------------------------------------------------------
+
+
+def _clean_four(t: CleanTables) -> dict[str, DataFrame]:
+    return {"members": t.members, "activity": t.activity, "calendar": t.calendar, "dictionary": t.dictionary}
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return val.check_not_null(_clean_four(CleanTables(spark, source_dir)))
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return val.check_unique_keys(_clean_four(CleanTables(spark, source_dir)))
+
+
+def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return val.check_rules(t.members, t.activity)
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return val.check_foreign_key(t.activity, t.members)
+
+
+def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return val.check_text_lengths(_clean_four(CleanTables(spark, source_dir)))
+
+
+def validate_published_tables(spark: SparkSession, source_dir: str, mode: str = "report") -> DataFrame:
+    return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir)), mode)
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return val.quarantine_split(t.members, t.activity)[2]
+
+
+def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return aud.row_count_reconciliation(
+        t.member_lines, t.members, t.feed, t.member_split, t.calendar_lines, t.calendar,
+        t.raw.dictionary(), t.dictionary,
+    )
+
+
+# Key maintenance --------------------------------------------------------------------
+
+
+def delete_restricted(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return mnt.delete_statuses(t.raw.requests(), t.members, t.activity)
+
+
+def remap_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return mnt.remap_statuses(t.raw.requests(), t.members, t.activity)
+
+
+def resolve_remap_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mnt.resolve_remap_chains(remap_keys(spark, source_dir))
