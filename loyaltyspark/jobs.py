@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from loyaltyspark.plans import activity as act
 from loyaltyspark.plans import analysis as ana
+from loyaltyspark.plans import approx as apx
 from loyaltyspark.plans import audit as aud
 from loyaltyspark.plans import members as mem
 from loyaltyspark.plans import reference_tables as ref
 from loyaltyspark.plans import maintenance as mnt
+from loyaltyspark.plans import models as mdl
+from loyaltyspark.plans import publish as pub
 from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
+from loyaltyspark.sources.catalog import new_run_folder
 from loyaltyspark.sources.tables import LandingTables
 
 
@@ -286,3 +290,76 @@ def remap_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_remap_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     return mnt.resolve_remap_chains(remap_keys(spark, source_dir))
+
+
+# Approximate analyses ---------------------------------------------------------------
+
+
+def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.approx_monthly_active_members(CleanTables(spark, source_dir).activity)
+
+
+def approx_salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.approx_salary_medians(CleanTables(spark, source_dir).member_lines)
+
+
+def approx_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return apx.approx_distance_quantiles(t.members, t.activity)
+
+
+def approx_top_distance_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return apx.approx_top_distance_members(CleanTables(spark, source_dir).activity)
+
+
+# Models -----------------------------------------------------------------------------
+
+
+def _features(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return mdl.member_features(t.members, t.activity)
+
+
+def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every member's churn probability from a model trained on a hashed 80%."""
+    return mdl.churn_model(_features(spark, source_dir))[0]
+
+
+def clv_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mdl.clv_model(_features(spark, source_dir))[0]
+
+
+def member_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return mdl.member_segments(_features(spark, source_dir))
+
+
+# Jobs that write --------------------------------------------------------------------
+
+
+def export_clean_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the four clean tables as loader-ready CSV and return the members
+    export read back as text."""
+    output_dir = output_dir or new_run_folder(spark, "export")
+    paths = pub.export_clean_csv(CleanTables(spark, source_dir), output_dir)
+    return pub.exported_members_text(spark, paths["members"])
+
+
+def load_clean_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, database: str = "loyalty"
+) -> DataFrame:
+    """Export, then load the exports into typed catalog tables and validate them."""
+    output_dir = output_dir or new_run_folder(spark, "load")
+    paths = pub.export_clean_csv(CleanTables(spark, source_dir), f"{output_dir}/export")
+    loaded, summary = pub.load_clean_tables(spark, paths, database, f"{output_dir}/warehouse")
+    summary.write.mode("overwrite").parquet(f"{output_dir}/validation")
+    return loaded
+
+
+def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    output_dir = output_dir or new_run_folder(spark, "cleaning")
+    return pub.run_cleaning(CleanTables(spark, source_dir), output_dir)
+
+
+def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    output_dir = output_dir or new_run_folder(spark, "reports")
+    return pub.exploratory_report_suite(CleanTables(spark, source_dir), output_dir)
