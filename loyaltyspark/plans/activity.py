@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltyspark.functions.dates import month_start_sql
-from loyaltyspark.functions.numbers import parse_decimal_sql, parse_whole_sql
-from loyaltyspark.functions.text import clean_text_sql
+from loyaltyspark.operators.parsing import (
+    as_decimal,
+    as_month_start,
+    as_whole,
+    clean_text_columns,
+    parse_number_columns,
+)
 from loyaltyspark.plans import schema
 from loyaltyspark.sources.tables import spread
 
@@ -28,17 +32,19 @@ def typed_feed(raw: DataFrame) -> DataFrame:
 
     Keeps source_file, line_no and received_at for lineage.
     """
-    measures = [f"{parse_decimal_sql(clean_text_sql(m))} AS _{m}" for m in schema.ACTIVITY_MEASURES]
-    date = month_start_sql(
-        parse_decimal_sql(clean_text_sql("year")), parse_decimal_sql(clean_text_sql("month"))
-    )
-    parsed = spread(raw).selectExpr(
-        "source_file",
-        "line_no",
-        "received_at",
-        f"{parse_whole_sql(clean_text_sql('loyalty_number'))} AS loyalty_number",
-        f"{date} AS activity_date",
-        *measures,
+    return parse_feed(spread(raw))
+
+
+def parse_feed(raw: DataFrame) -> DataFrame:
+    """:func:`typed_feed` without repartitioning; also valid on a stream."""
+    text = clean_text_columns(raw.select("source_file", "line_no", "received_at", *schema.ACTIVITY_TEXT_COLUMNS),
+                              schema.ACTIVITY_TEXT_COLUMNS)
+    nums = parse_number_columns(text, {f"n_{c}": c for c in schema.ACTIVITY_TEXT_COLUMNS})
+    parsed = nums.selectExpr(
+        "source_file", "line_no", "received_at",
+        f"{as_whole('n_loyalty_number')} AS loyalty_number",
+        f"{as_month_start('n_year', 'n_month')} AS activity_date",
+        *[f"{as_decimal('n_' + m)} AS _{m}" for m in schema.ACTIVITY_MEASURES],
     )
     return parsed.selectExpr(
         "source_file", "line_no", "received_at", "loyalty_number", "activity_date",
@@ -54,12 +60,21 @@ def usable_rows(typed: DataFrame) -> DataFrame:
 
 def merge_member_months(typed: DataFrame) -> DataFrame:
     """One row per (loyalty_number, activity_date) with ``source_rows`` and the
-    exact sums of each measure (NULL when every value is NULL), unrounded."""
-    merged = usable_rows(typed).groupBy(*schema.ACTIVITY_KEY).agg(
+    exact sums of each measure (NULL when every value is NULL), unrounded.
+
+    Rows without a key or month are grouped too and their groups dropped after
+    the aggregation. The drop tests the group's row count, so the optimizer
+    keeps it above the aggregate: a plain filter on the parsed key and month
+    would be pushed beneath the parsing projections and re-parse every row.
+    """
+    merged = typed.groupBy(*schema.ACTIVITY_KEY).agg(
         F.count(F.lit(1)).alias("source_rows"),
         *[F.sum(m).alias(m) for m in schema.ACTIVITY_MEASURES],
     )
-    return merged.select(
+    usable = F.when(
+        F.col("source_rows") > 0, F.col("loyalty_number").isNotNull() & F.col("activity_date").isNotNull()
+    )
+    return merged.where(usable).select(
         *schema.ACTIVITY_KEY,
         "source_rows",
         *[F.col(m).cast(SUM_TYPE).alias(m) for m in schema.ACTIVITY_MEASURES],

@@ -18,11 +18,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltyspark.functions.dates import month_start_sql
-from loyaltyspark.functions.numbers import parse_decimal_sql, parse_whole_sql, round_half_even
-from loyaltyspark.functions.text import clean_text_sql
+from loyaltyspark.functions.numbers import round_half_even
 from loyaltyspark.operators.cleaning import all_present
 from loyaltyspark.operators.dedup import keep_first
+from loyaltyspark.operators.parsing import (
+    as_decimal,
+    as_month_start,
+    as_whole,
+    clean_text_columns,
+    parse_number_columns,
+)
 from loyaltyspark.operators.quantiles import fill_from_group_median, median_strategy
 from loyaltyspark.plans import schema
 from loyaltyspark.sources.tables import spread
@@ -38,23 +43,31 @@ IMPUTE_LEVELS = (("education", "education"), ("loyalty_card", "loyalty_card"), (
 
 def cleaned_text(raw: DataFrame) -> DataFrame:
     """``line_no`` and the 16 text fields, trimmed and with missing tokens nulled."""
-    return raw.selectExpr("line_no", *[f"{clean_text_sql(c)} AS {c}" for c in schema.MEMBER_TEXT_COLUMNS])
+    return clean_text_columns(raw.select("line_no", *schema.MEMBER_TEXT_COLUMNS), schema.MEMBER_TEXT_COLUMNS)
+
+
+def _numbers(text: DataFrame) -> DataFrame:
+    """Cleaned text plus ``n_<field>``: the key and six numeric fields parsed."""
+    fields = ("loyalty_number",) + schema.MEMBER_NUMERIC_COLUMNS
+    return parse_number_columns(text, {f"n_{c}": c for c in fields})
 
 
 def parsed_fields(text: DataFrame) -> DataFrame:
     """Parse the key (whole 64-bit number) and the six numeric fields (decimal(24,6))."""
-    return text.selectExpr(
+    return _numbers(text).selectExpr(
         "line_no",
-        f"{parse_whole_sql('loyalty_number')} AS loyalty_number",
-        *[f"{parse_decimal_sql(c)} AS {c}" for c in schema.MEMBER_NUMERIC_COLUMNS],
+        f"{as_whole('n_loyalty_number')} AS loyalty_number",
+        *[f"{as_decimal('n_' + c)} AS {c}" for c in schema.MEMBER_NUMERIC_COLUMNS],
     )
 
 
 def month_dates(raw: DataFrame) -> DataFrame:
     """Enrolment and cancellation month starts per line, with no cross-check."""
-    enrolled = month_start_sql(parse_decimal_sql("enrollment_year"), parse_decimal_sql("enrollment_month"))
-    cancelled = month_start_sql(parse_decimal_sql("cancellation_year"), parse_decimal_sql("cancellation_month"))
-    return cleaned_text(raw).selectExpr("line_no", f"{enrolled} AS enrollment_date", f"{cancelled} AS cancellation_date")
+    return _numbers(cleaned_text(raw)).selectExpr(
+        "line_no",
+        f"{as_month_start('n_enrollment_year', 'n_enrollment_month')} AS enrollment_date",
+        f"{as_month_start('n_cancellation_year', 'n_cancellation_month')} AS cancellation_date",
+    )
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
@@ -66,18 +79,15 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     (NULL when before enrolment), and the flags ``negative_salary``,
     ``negative_clv``, ``invalid_cancellation`` and ``cancellation_before``.
     """
-    text = cleaned_text(raw)
-    enrolled = month_start_sql(parse_decimal_sql("enrollment_year"), parse_decimal_sql("enrollment_month"))
-    cancelled = month_start_sql(parse_decimal_sql("cancellation_year"), parse_decimal_sql("cancellation_month"))
-    typed = text.selectExpr(
+    typed = _numbers(cleaned_text(raw)).selectExpr(
         "line_no",
-        f"{parse_whole_sql('loyalty_number')} AS loyalty_number",
+        f"{as_whole('n_loyalty_number')} AS loyalty_number",
         *TEXT_FIELDS,
-        f"{parse_decimal_sql('salary')} AS _salary",
-        f"{parse_decimal_sql('clv')} AS _clv",
-        f"{parse_decimal_sql('cancellation_year')} IS NOT NULL AS _has_cancel_year",
-        f"{enrolled} AS enrollment_date",
-        f"{cancelled} AS _cancelled",
+        f"{as_decimal('n_salary')} AS _salary",
+        f"{as_decimal('n_clv')} AS _clv",
+        f"{as_decimal('n_cancellation_year')} IS NOT NULL AS _has_cancel_year",
+        f"{as_month_start('n_enrollment_year', 'n_enrollment_month')} AS enrollment_date",
+        f"{as_month_start('n_cancellation_year', 'n_cancellation_month')} AS _cancelled",
     )
     return typed.selectExpr(
         "line_no", "loyalty_number", *TEXT_FIELDS, "enrollment_date",

@@ -241,6 +241,12 @@ SELECT table_name, "check", CAST(count AS BIGINT) AS count FROM (
     {" ".join(f"UNION ALL SELECT {16 + i}, 'calendar', 'invalid_{c}', (SELECT count(*) FILTER (WHERE {c} IS NULL) FROM calendar_typed)" for i, c in enumerate(("date", "start_of_year", "start_of_quarter", "start_of_month")))}
 ) ORDER BY pos"""
 
+ACTIVITY_AUDIT_SQL = (
+    "SELECT table_name, \"check\", count FROM ("
+    + CLEANING_AUDIT_SQL
+    + ") WHERE table_name = 'activity'"
+)
+
 TIER_VALUE_SQL = _with(MEMBER_CTES) + f"""
 SELECT min(loyalty_card) AS loyalty_card, count(*) AS total_members,
        CAST({_ratio("sum(clv)", "count(clv)")} AS DECIMAL(14,2)) AS avg_clv,

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltyspark.functions.dates import parse_iso_date_sql
-from loyaltyspark.functions.text import clean_text_sql
+from loyaltyspark.operators.parsing import clean_text_columns, parse_iso_date_columns
 from loyaltyspark.operators.dedup import keep_first
 from loyaltyspark.operators.fill import forward_fill
 from loyaltyspark.plans import schema
@@ -14,9 +13,8 @@ from loyaltyspark.plans import schema
 
 def typed_calendar(raw: DataFrame) -> DataFrame:
     """Every calendar line with its four dates parsed (NULL when unparsable)."""
-    return raw.selectExpr(
-        "line_no", *[f"{parse_iso_date_sql(clean_text_sql(c))} AS {c}" for c in schema.CALENDAR_COLUMNS]
-    )
+    text = clean_text_columns(raw.select("line_no", *schema.CALENDAR_COLUMNS), schema.CALENDAR_COLUMNS)
+    return parse_iso_date_columns(text, schema.CALENDAR_COLUMNS)
 
 
 def clean_calendar(raw: DataFrame) -> DataFrame:
@@ -26,12 +24,8 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
 
 
 def cleaned_dictionary(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr(
-        "line_no",
-        f"{clean_text_sql('table_label')} AS table_label",
-        f"{clean_text_sql('field')} AS field",
-        f"{clean_text_sql('description')} AS description",
-    )
+    cols = ("table_label", "field", "description")
+    return clean_text_columns(raw.select("line_no", *cols), cols)
 
 
 def table_names(raw: DataFrame) -> DataFrame:
