@@ -318,6 +318,217 @@ FROM activity a JOIN members m USING (loyalty_number)
 GROUP BY {_fold("m.loyalty_card")}, a.activity_date ORDER BY 1, 2"""
 
 
+
+_MAC = _with(MEMBER_CTES, ACTIVITY_CTES, CALENDAR_CTES)
+_ALL = _with(MEMBER_CTES, ACTIVITY_CTES, CALENDAR_CTES, DICTIONARY_CTES)
+
+MEMBER_LIFETIME_SUMMARY_SQL = _MA + """
+SELECT m.loyalty_number, m.loyalty_card,
+       CASE WHEN m.cancellation_date IS NOT NULL THEN 'Churned' ELSE 'Active' END AS member_status,
+       count(a.loyalty_number) AS months_reported,
+       CAST(coalesce(sum(a.total_flights), 0) AS BIGINT) AS total_flights,
+       CAST(coalesce(sum(a.distance), 0) AS BIGINT) AS total_distance,
+       CAST(coalesce(sum(a.points_accumulated), 0) AS DECIMAL(38,2)) AS total_points_earned,
+       CAST(coalesce(sum(a.points_redeemed), 0) AS BIGINT) AS total_points_redeemed,
+       min(CASE WHEN a.total_flights > 0 THEN a.activity_date END) AS first_flight_month,
+       max(CASE WHEN a.total_flights > 0 THEN a.activity_date END) AS last_flight_month
+FROM members m LEFT JOIN activity a USING (loyalty_number)
+GROUP BY m.loyalty_number, m.loyalty_card, m.cancellation_date"""
+
+MEMBERS_WITHOUT_ACTIVITY_SQL = _MA + """
+SELECT loyalty_number, loyalty_card, enrollment_date, cancellation_date FROM members
+WHERE loyalty_number NOT IN (SELECT loyalty_number FROM activity)"""
+
+ACTIVITY_AFTER_CANCELLATION_SQL = _MA + """
+SELECT m.loyalty_number, m.cancellation_date, count(*) AS months_after,
+       CAST(sum(a.total_flights) AS BIGINT) AS flights_after, CAST(sum(a.distance) AS BIGINT) AS distance_after
+FROM members m JOIN activity a USING (loyalty_number)
+WHERE m.cancellation_date IS NOT NULL AND a.activity_date > m.cancellation_date AND a.total_flights > 0
+GROUP BY m.loyalty_number, m.cancellation_date"""
+
+COHORT_ACTIVITY_RETENTION_SQL = _MA + f"""
+, sizes AS (SELECT year(enrollment_date) AS cohort_year, count(*) AS cohort_size FROM members GROUP BY 1)
+SELECT CAST(c.cohort_year AS INT) AS cohort_year, f.activity_date AS activity_month, c.cohort_size,
+       count(DISTINCT f.loyalty_number) AS flying_members,
+       CAST({_ratio("count(DISTINCT f.loyalty_number)", "c.cohort_size", factor=100)} AS DECIMAL(10,2))
+           AS retention_pct
+FROM activity f JOIN members m USING (loyalty_number) JOIN sizes c ON year(m.enrollment_date) = c.cohort_year
+WHERE f.total_flights > 0
+GROUP BY c.cohort_year, f.activity_date, c.cohort_size"""
+
+MONTHLY_ACTIVE_MEMBERS_SQL = _MA + """
+SELECT activity_date AS activity_month, count(DISTINCT loyalty_number) AS reported_members,
+       count(DISTINCT CASE WHEN total_flights > 0 THEN loyalty_number END) AS flying_members
+FROM activity GROUP BY activity_date"""
+
+ENROLLMENT_BY_MONTH_TYPE_SQL = _with(MEMBER_CTES) + f"""
+SELECT enrollment_date AS enrollment_month, min(enrollment_type) AS enrollment_type, count(*) AS enrolled,
+       count(cancellation_date) AS cancelled
+FROM members GROUP BY enrollment_date, {_fold("enrollment_type")}"""
+
+CHURN_BY_ENROLLMENT_TYPE_SQL = _with(MEMBER_CTES) + f"""
+SELECT min(enrollment_type) AS enrollment_type, min(loyalty_card) AS loyalty_card, count(*) AS members,
+       count(cancellation_date) AS cancelled,
+       CAST({_ratio("count(cancellation_date)", "count(*)", factor=100)} AS DECIMAL(10,2)) AS churn_rate_pct,
+       CAST({_ratio("sum(clv)", "count(clv)")} AS DECIMAL(14,2)) AS avg_clv
+FROM members GROUP BY {_fold("enrollment_type")}, {_fold("loyalty_card")}"""
+
+CHURN_BY_PROVINCE_SQL = _with(MEMBER_CTES) + f"""
+SELECT min(province) AS province, count(*) AS members, count(cancellation_date) AS cancelled,
+       CAST({_ratio("count(cancellation_date)", "count(*)", factor=100)} AS DECIMAL(10,2)) AS churn_rate_pct
+FROM members GROUP BY {_fold("province")}"""
+
+PROVINCE_LABEL_VARIANTS_SQL = _with(MEMBER_CTES) + f"""
+SELECT min(province) AS province, list_sort(list(DISTINCT province)) AS spellings, count(*) AS member_count
+FROM members GROUP BY {_fold("province")}"""
+
+POINTS_RUNNING_BALANCE_SQL = _MA + """
+SELECT loyalty_number, activity_date,
+       CAST(sum(coalesce(points_accumulated, 0)) OVER w AS DECIMAL(38,2)) AS points_earned_to_date,
+       CAST(sum(coalesce(points_redeemed, 0)) OVER w AS BIGINT) AS points_redeemed_to_date,
+       CAST(sum(coalesce(points_accumulated, 0)) OVER w - sum(coalesce(points_redeemed, 0)) OVER w
+            AS DECIMAL(38,2)) AS balance
+FROM activity
+WINDOW w AS (PARTITION BY loyalty_number ORDER BY activity_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+MONTHLY_TREND_CHANGE_SQL = _MA + f"""
+, months AS (SELECT activity_date AS m, CAST(sum(total_flights) AS BIGINT) AS f, CAST(sum(distance) AS BIGINT) AS d
+             FROM activity GROUP BY activity_date)
+SELECT a.m AS activity_month, a.f AS total_flights, a.d AS total_distance, a.f - p.f AS flights_change_prev,
+       a.f - y.f AS flights_change_yoy,
+       CAST({_ratio("a.d - y.d", "y.d", factor=100)} AS DECIMAL(38,2)) AS distance_change_pct_yoy
+FROM months a LEFT JOIN months p ON p.m = a.m - INTERVAL 1 MONTH
+LEFT JOIN months y ON y.m = a.m - INTERVAL 12 MONTH"""
+
+MEMBER_MONTH_GAPS_SQL = _MA + """
+SELECT * FROM (
+    SELECT loyalty_number, min(activity_date) AS first_month, max(activity_date) AS last_month,
+           CAST(date_diff('month', min(activity_date), max(activity_date)) + 1 AS BIGINT) AS expected_months,
+           count(DISTINCT activity_date) AS reported_months,
+           CAST(date_diff('month', min(activity_date), max(activity_date)) + 1 - count(DISTINCT activity_date)
+                AS BIGINT) AS missing_months
+    FROM activity GROUP BY loyalty_number)
+WHERE missing_months > 0"""
+
+QUARTERLY_ACTIVITY_SQL = _MAC + """
+SELECT c.start_of_quarter AS quarter_start, count(*) AS activity_rows,
+       CAST(sum(a.total_flights) AS BIGINT) AS total_flights, CAST(sum(a.distance) AS BIGINT) AS total_distance,
+       CAST(sum(a.points_accumulated) AS DECIMAL(38,2)) AS total_points_earned,
+       count(DISTINCT a.loyalty_number) AS members
+FROM activity a LEFT JOIN calendar c ON c.date = a.activity_date
+GROUP BY c.start_of_quarter"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = _MA + """
+SELECT activity_date, count(*) AS rows,
+       count(*) FILTER (WHERE date_diff('day', activity_date + INTERVAL 1 MONTH,
+                                        CAST(timezone('UTC', received_at) AS DATE)) > 14) AS late_rows,
+       CAST(max(date_diff('day', activity_date + INTERVAL 1 MONTH, CAST(timezone('UTC', received_at) AS DATE)))
+            AS INT) AS max_lateness_days,
+       max(received_at) AS last_received_at
+FROM feed WHERE activity_date IS NOT NULL GROUP BY activity_date"""
+
+REDELIVERED_FEED_ROWS_SQL = """
+SELECT source_file, CAST(sum(copies) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows, max(received_at) AS received_at
+FROM (SELECT *, count(*) AS copies FROM flight_activity GROUP BY ALL) GROUP BY source_file
+HAVING sum(copies) > count(*)"""
+
+_REQ_MEMBER = [c for c in ("loyalty_number", "country", "province", "city", "postal_code", "gender", "education",
+                           "salary", "marital_status", "loyalty_card", "clv", "enrollment_type", "enrollment_date")]
+_ACT_COLS = ("loyalty_number", "activity_date") + _MEASURES
+
+CHECK_NOT_NULL_SQL = _ALL + "\nSELECT * FROM (" + "\nUNION ALL ".join(
+    [f"SELECT 'members' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations "
+     f"FROM members" for c in _REQ_MEMBER]
+    + [f"SELECT 'activity', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM activity" for c in _ACT_COLS]
+    + [f"SELECT 'calendar', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM calendar"
+       for c in ("date", "start_of_year", "start_of_quarter", "start_of_month")]
+    + [f"SELECT 'dictionary', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM dictionary"
+       for c in ("table_name", "field", "description")]
+) + ")"
+
+
+def _key_check(table: str, keys: str) -> str:
+    return (f"SELECT '{table}' AS table_name, count(*) FILTER (WHERE n > 1) AS duplicate_keys, "
+            f"CAST(coalesce(sum(n - 1) FILTER (WHERE n > 1), 0) AS BIGINT) AS extra_rows "
+            f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {keys})")
+
+
+CHECK_UNIQUE_KEYS_SQL = _ALL + "\n" + "\nUNION ALL ".join([
+    _key_check("members", "loyalty_number"),
+    _key_check("activity", "loyalty_number, activity_date"),
+    _key_check("calendar", "date"),
+    _key_check("dictionary", f"{_fold('table_name')}, {_fold('field')}"),
+])
+
+CHECK_RULES_SQL = _MA + "\n" + "\nUNION ALL ".join(
+    ["SELECT 'members' AS table_name, 'salary' AS rule, count(*) FILTER (WHERE salary < 0) AS violations FROM members",
+     "SELECT 'members', 'clv', count(*) FILTER (WHERE clv < 0) FROM members",
+     "SELECT 'members', 'cancellation_order', count(*) FILTER (WHERE cancellation_date < enrollment_date) FROM members"]
+    + [f"SELECT 'activity', '{m}', count(*) FILTER (WHERE {m} < 0) FROM activity" for m in _MEASURES]
+)
+
+CHECK_FOREIGN_KEY_SQL = _MA + """
+SELECT loyalty_number, count(*) AS orphan_rows FROM activity
+WHERE loyalty_number IS NOT NULL AND loyalty_number NOT IN (SELECT loyalty_number FROM members)
+GROUP BY loyalty_number"""
+
+_LIMITS = (("members", "country", 100), ("members", "province", 100), ("members", "city", 100),
+           ("members", "postal_code", 20), ("members", "gender", 20), ("members", "education", 50),
+           ("members", "marital_status", 30), ("members", "loyalty_card", 30), ("members", "enrollment_type", 50),
+           ("dictionary", "table_name", 100), ("dictionary", "field", 100))
+_RANGES = (("members", "salary", "dec"), ("members", "clv", "dec"), ("activity", "total_flights", "int"),
+           ("activity", "distance", "int"), ("activity", "points_accumulated", "dec"),
+           ("activity", "points_redeemed", "int"), ("activity", "dollar_cost_points_redeemed", "dec"))
+
+
+def _range_sql(c: str, kind: str) -> str:
+    if kind == "int":
+        return f"{c} NOT BETWEEN -2147483648 AND 2147483647"
+    return f"{c} NOT BETWEEN -9999999999.99 AND 9999999999.99"
+
+
+CHECK_TEXT_LENGTHS_SQL = _ALL + "\n" + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'length' AS \"check\", "
+     f"count(*) FILTER (WHERE length({c}) > {n}) AS violations FROM {t}" for t, c, n in _LIMITS]
+    + [f"SELECT '{t}', '{c}', 'range', count(*) FILTER (WHERE {_range_sql(c, k)}) FROM {t}" for t, c, k in _RANGES]
+)
+
+ROW_COUNT_RECONCILIATION_SQL = _ALL + f"""
+SELECT 'members' AS table_name, (SELECT count(*) FROM member_lines) AS raw_rows,
+       (SELECT count(*) FROM member_lines WHERE NOT (loyalty_number IS NOT NULL AND enrollment_date IS NOT NULL
+            AND {" AND ".join(f"{c} IS NOT NULL" for c in _TEXT)})) AS dropped_incomplete,
+       0 AS dropped_orphan,
+       (SELECT count(*) FROM member_lines WHERE loyalty_number IS NOT NULL AND enrollment_date IS NOT NULL
+            AND {" AND ".join(f"{c} IS NOT NULL" for c in _TEXT)}) - (SELECT count(*) FROM members) AS merged_repeats,
+       (SELECT count(*) FROM members) AS clean_rows
+UNION ALL SELECT 'activity', (SELECT count(*) FROM feed),
+       (SELECT count(*) FROM feed WHERE loyalty_number IS NULL OR activity_date IS NULL),
+       (SELECT coalesce(sum(source_rows), 0) FROM merged WHERE loyalty_number NOT IN (SELECT loyalty_number FROM members)),
+       (SELECT coalesce(sum(source_rows - 1), 0) FROM merged WHERE loyalty_number IN (SELECT loyalty_number FROM members)),
+       (SELECT count(*) FROM activity)
+UNION ALL SELECT 'calendar', (SELECT count(*) FROM calendar_typed),
+       (SELECT count(*) FROM calendar_typed WHERE date IS NULL), 0,
+       (SELECT count(*) FROM calendar_typed WHERE date IS NOT NULL) - (SELECT count(*) FROM calendar),
+       (SELECT count(*) FROM calendar)
+UNION ALL SELECT 'dictionary', (SELECT count(*) FROM dictionary_lines), 0, 0,
+       (SELECT count(*) FROM dictionary_lines) - (SELECT count(*) FROM dictionary), (SELECT count(*) FROM dictionary)"""
+
+DELETE_RESTRICTED_SQL = _MA + f"""
+, reqs AS (
+    SELECT request_id, requested_at, {_whole(_clean("loyalty_number"))} AS k
+    FROM member_requests WHERE lower(trim(action, {_lit(WHITE_SPACE_CHARS)})) = 'delete'),
+ranked AS (
+    SELECT r.*, row_number() OVER (PARTITION BY k ORDER BY requested_at, request_id) AS nth,
+           k IN (SELECT loyalty_number FROM members) AS is_member,
+           k IN (SELECT loyalty_number FROM activity) AS has_activity
+    FROM reqs r)
+SELECT request_id, k AS loyalty_number,
+       CASE WHEN k IS NULL OR NOT coalesce(is_member, false) THEN 'not_found'
+            WHEN has_activity THEN 'refused_has_activity'
+            WHEN nth = 1 THEN 'deleted' ELSE 'not_found' END AS status
+FROM ranked"""
+
 QUERIES = {
     "clean_members": CLEAN_MEMBERS_SQL,
     "clean_activity": CLEAN_ACTIVITY_SQL,
@@ -344,6 +555,28 @@ QUERIES = {
     "status_behavior": STATUS_BEHAVIOR_SQL,
     "top_members": TOP_MEMBERS_SQL,
     "tier_monthly_trend": TIER_MONTHLY_TREND_SQL,
+    "member_lifetime_summary": MEMBER_LIFETIME_SUMMARY_SQL,
+    "members_without_activity": MEMBERS_WITHOUT_ACTIVITY_SQL,
+    "activity_after_cancellation": ACTIVITY_AFTER_CANCELLATION_SQL,
+    "cohort_activity_retention": COHORT_ACTIVITY_RETENTION_SQL,
+    "monthly_active_members": MONTHLY_ACTIVE_MEMBERS_SQL,
+    "enrollment_by_month_type": ENROLLMENT_BY_MONTH_TYPE_SQL,
+    "churn_by_enrollment_type": CHURN_BY_ENROLLMENT_TYPE_SQL,
+    "churn_by_province": CHURN_BY_PROVINCE_SQL,
+    "province_label_variants": PROVINCE_LABEL_VARIANTS_SQL,
+    "points_running_balance": POINTS_RUNNING_BALANCE_SQL,
+    "monthly_trend_change": MONTHLY_TREND_CHANGE_SQL,
+    "member_month_gaps": MEMBER_MONTH_GAPS_SQL,
+    "quarterly_activity": QUARTERLY_ACTIVITY_SQL,
+    "late_arrivals_by_month": LATE_ARRIVALS_BY_MONTH_SQL,
+    "redelivered_feed_rows": REDELIVERED_FEED_ROWS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
+    "check_rules": CHECK_RULES_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "check_text_lengths": CHECK_TEXT_LENGTHS_SQL,
+    "row_count_reconciliation": ROW_COUNT_RECONCILIATION_SQL,
+    "delete_restricted": DELETE_RESTRICTED_SQL,
 }
 
 

@@ -8,7 +8,7 @@ from loyaltyspark import jobs
 from loyaltyspark.plans.reference_sql import QUERIES
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
-FOLDERS = ("sf0.01", "odd")
+FOLDERS = ("sf0.001", "odd")
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
