@@ -96,6 +96,7 @@ def find_orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty defect counters; ``run_cleaning`` writes them as headed CSV."""
     t = CleanTables(spark, source_dir)
     return aud.cleaning_audit(
         aud.member_counters(t.member_lines),
@@ -262,9 +263,16 @@ def validate_published_tables(spark: SparkSession, source_dir: str, mode: str =
     return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir)), mode)
 
 
-def quarantine_invalid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split constraint-breaking rows into a quarantine; writes the valid tables
+    and the quarantine (with reasons) under ``output_dir``."""
+    output_dir = output_dir or new_run_folder(spark, "quarantine")
     t = CleanTables(spark, source_dir)
-    return val.quarantine_split(t.members, t.activity)[2]
+    members, activity, quarantine = val.quarantine_split(t.members, t.activity)
+    members.write.mode("overwrite").parquet(f"{output_dir}/members")
+    activity.write.mode("overwrite").parquet(f"{output_dir}/activity")
+    quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    return spark.read.parquet(f"{output_dir}/quarantine")
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,18 +286,41 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # Key maintenance --------------------------------------------------------------------
 
 
-def delete_restricted(spark: SparkSession, source_dir: str) -> DataFrame:
+def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply delete requests; writes the members table without deleted members
+    under ``output_dir`` (activity is unchanged) and returns each request's status."""
+    output_dir = output_dir or new_run_folder(spark, "deletes")
     t = CleanTables(spark, source_dir)
-    return mnt.delete_statuses(t.raw.requests(), t.members, t.activity)
+    statuses = mnt.delete_statuses(t.raw.requests(), t.members, t.activity)
+    statuses.write.mode("overwrite").parquet(f"{output_dir}/statuses")
+    statuses = spark.read.parquet(f"{output_dir}/statuses")
+    mnt.apply_deletes(t.members, statuses).write.mode("overwrite").parquet(f"{output_dir}/members")
+    return statuses
 
 
-def remap_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def _remap(spark: SparkSession, source_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    output_dir = output_dir or new_run_folder(spark, "remaps")
     t = CleanTables(spark, source_dir)
-    return mnt.remap_statuses(t.raw.requests(), t.members, t.activity)
-
-
-def resolve_remap_chains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return mnt.resolve_remap_chains(remap_keys(spark, source_dir))
+    statuses = mnt.remap_statuses(t.raw.requests(), t.members, t.activity)
+    statuses.write.mode("overwrite").parquet(f"{output_dir}/statuses")
+    statuses = spark.read.parquet(f"{output_dir}/statuses")
+    chains = mnt.resolve_remap_chains(statuses)
+    chains.write.mode("overwrite").parquet(f"{output_dir}/chains")
+    chains = spark.read.parquet(f"{output_dir}/chains")
+    members, activity = mnt.apply_remaps(t.members, t.activity, chains)
+    members.write.mode("overwrite").parquet(f"{output_dir}/members")
+    activity.write.mode("overwrite").parquet(f"{output_dir}/activity")
+    return statuses, chains
+
+
+def remap_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply remap requests in order; writes remapped members and activity (every
+    activity row follows its member) under ``output_dir``; returns the statuses."""
+    return _remap(spark, source_dir, output_dir)[0]
+
+
+def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    return _remap(spark, source_dir, output_dir)[1]
 
 
 # Approximate analyses ---------------------------------------------------------------

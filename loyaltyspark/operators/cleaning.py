@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyaltyspark.functions.numbers import null_negative
-from loyaltyspark.functions.text import clean_text
 
 _NON_ALNUM = re.compile(r"[^0-9A-Za-z]+")
 
@@ -48,11 +47,14 @@ def normalize_headers(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
 
 def clean_strings(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Trim text columns and turn missing-value tokens into NULL."""
-    cols = set(columns) if columns is not None else {
+    """Trim text columns (all string columns by default) and turn missing-value
+    tokens into NULL."""
+    from loyaltyspark.operators.parsing import clean_text_columns
+
+    cols = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if f.dataType.simpleString() == "string"
-    }
-    return df.select(*[clean_text(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
+    ]
+    return clean_text_columns(df, cols)
 
 
 def null_negatives(df: DataFrame, columns: Iterable[str]) -> DataFrame:

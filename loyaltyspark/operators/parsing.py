@@ -99,3 +99,13 @@ def parse_iso_date_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
         for c in cols
     }
     return df.select(*[parsed.get(c, F.col(_q(c))) for c in df.columns])
+
+
+def parse_date_columns(df: DataFrame, columns: Iterable[str], formats: Iterable[str]) -> DataFrame:
+    """Replace text columns by the first of ``formats`` that parses them (Spark
+    datetime patterns, strict); text no format accepts becomes NULL."""
+    cols, fmts = list(columns), list(formats)
+    parsed = {
+        c: F.coalesce(*[F.expr(f"try_to_date({_q(c)}, {sql_string(f)})") for f in fmts]).alias(c) for c in cols
+    }
+    return df.select(*[parsed.get(c, F.col(_q(c))) for c in df.columns])
