@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loyaltyspark.plans import schema
 
@@ -47,10 +46,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     Large inputs already arrive in many splits and pass through unchanged; a
     small file packed into one row group would otherwise run every parsing
-    step in a single task. Rows are hash-partitioned on their content, which
-    is deterministic on retry without the sort a round-robin shuffle needs.
+    step in a single task. The round-robin shuffle is made deterministic on
+    retry by Spark (it sorts each partition first).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.repartition(cores)
     return df
