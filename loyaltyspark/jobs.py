@@ -230,6 +230,16 @@ def redelivered_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return ana.redelivered_feed_rows(LandingTables(spark, source_dir).activity())
 
 
+def points_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.points_liability(t.members, t.activity)
+
+
+def member_tenure_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = CleanTables(spark, source_dir)
+    return ana.member_tenure_value(t.members, t.activity)
+
+
 # Validation -------------------------------------------------------------------------
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltyspark.functions.dates import utc_date
+from loyaltyspark.functions.numbers import exact_ratio_sql
 from loyaltyspark.functions.text import folded
 from loyaltyspark.operators.joins import join_lookup
 from loyaltyspark.plans import schema
@@ -240,3 +241,69 @@ def redelivered_feed_rows(raw_feed: DataFrame) -> DataFrame:
     return per_file.withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows")).where(
         F.col("repeated_rows") > 0
     ).select("source_file", "total_rows", "distinct_rows", "repeated_rows", "received_at")
+
+
+def points_liability(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Outstanding points per tier and month and their value in Canadian dollars.
+
+    Per tier (compared ignoring case and accents) and activity month: points
+    earned and redeemed that month, the running balance of earned minus
+    redeemed up to that month, and that balance valued at the tier's observed
+    redemption price (dollar cost per redeemed point over all its months,
+    exact, 6 places), rounded half away from zero to cents. Activity is
+    summed per exact tier spelling and month before folding, so the running
+    window sees one row per tier and month.
+    """
+    joined = activity.join(members.select("loyalty_number", "loyalty_card"), "loyalty_number", "inner")
+    exact = joined.groupBy("loyalty_card", "activity_date").agg(
+        F.sum(F.coalesce("points_accumulated", F.lit(0))).alias("earned"),
+        F.sum(F.coalesce("points_redeemed", F.lit(0))).alias("redeemed"),
+        F.sum(F.coalesce("dollar_cost_points_redeemed", F.lit(0))).alias("cost"),
+    )
+    monthly = exact.groupBy(folded(F.col("loyalty_card")).alias("_k"), "activity_date").agg(
+        F.min("loyalty_card").alias("loyalty_card"),
+        F.sum("earned").alias("earned"), F.sum("redeemed").alias("redeemed"), F.sum("cost").alias("cost"),
+    ).drop("_k")
+    label = Window.partitionBy("loyalty_card")
+    upto = label.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
+    priced = monthly.select(
+        "loyalty_card", "activity_date", "earned", "redeemed",
+        F.sum(F.col("earned") - F.col("redeemed")).over(upto).alias("outstanding"),
+        F.sum("cost").over(label).alias("tier_cost"), F.sum("redeemed").over(label).alias("tier_redeemed"),
+    )
+    return priced.selectExpr(
+        "loyalty_card", "activity_date AS activity_month",
+        "CAST(earned AS decimal(38,2)) AS points_earned",
+        "CAST(redeemed AS bigint) AS points_redeemed",
+        "CAST(outstanding AS decimal(38,2)) AS outstanding_points",
+        f"CAST({exact_ratio_sql('tier_cost', 'tier_redeemed', 6)} AS decimal(38,6)) AS value_per_point",
+        f"CAST({exact_ratio_sql('outstanding * tier_cost', 'tier_redeemed', 2)} AS decimal(38,2)) "
+        "AS outstanding_value_cad",
+    )
+
+
+def member_tenure_value(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Members, mean lifetime value and churn by whole years of tenure and tier.
+
+    Tenure is counted from the enrolment month to the latest month in the
+    activity table (the data's own as-of date), in whole years; tiers are
+    compared ignoring case and accents.
+    """
+    as_of = activity.agg(F.max("activity_date").alias("_as_of"))
+    years = F.floor(F.months_between("_as_of", "enrollment_date") / 12).cast("int")
+    tenure = members.crossJoin(F.broadcast(as_of)).select(
+        years.alias("tenure_years"), "loyalty_card", "clv", "cancellation_date"
+    )
+    exact = tenure.groupBy("tenure_years", "loyalty_card").agg(
+        F.count(F.lit(1)).alias("members"), F.count("cancellation_date").alias("cancelled"),
+        F.sum("clv").alias("clv_sum"), F.count("clv").alias("clv_n"),
+    )
+    groups = exact.groupBy("tenure_years", folded(F.col("loyalty_card")).alias("_k")).agg(
+        F.min("loyalty_card").alias("loyalty_card"),
+        *[F.sum(c).alias(c) for c in ("members", "cancelled", "clv_sum", "clv_n")],
+    )
+    return groups.selectExpr(
+        "tenure_years", "loyalty_card", "CAST(members AS bigint) AS members",
+        f"CAST({mean_sql('clv_sum', 'clv_n')} AS decimal(14,2)) AS avg_clv",
+        f"CAST({percent_sql('cancelled', 'members')} AS decimal(10,2)) AS churn_rate_pct",
+    )

@@ -529,6 +529,35 @@ SELECT request_id, k AS loyalty_number,
             WHEN nth = 1 THEN 'deleted' ELSE 'not_found' END AS status
 FROM ranked"""
 
+POINTS_LIABILITY_SQL = _MA + f"""
+, monthly AS (
+    SELECT min(m.loyalty_card) AS loyalty_card, a.activity_date,
+           sum(coalesce(a.points_accumulated, 0)) AS earned, sum(coalesce(a.points_redeemed, 0)) AS redeemed,
+           sum(coalesce(a.dollar_cost_points_redeemed, 0)) AS cost
+    FROM activity a JOIN members m USING (loyalty_number)
+    GROUP BY {_fold("m.loyalty_card")}, a.activity_date),
+priced AS (
+    SELECT loyalty_card, activity_date, earned, redeemed,
+           sum(earned - redeemed) OVER (PARTITION BY loyalty_card ORDER BY activity_date
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS outstanding,
+           sum(cost) OVER (PARTITION BY loyalty_card) AS tier_cost,
+           sum(redeemed) OVER (PARTITION BY loyalty_card) AS tier_redeemed
+    FROM monthly)
+SELECT loyalty_card, activity_date AS activity_month, CAST(earned AS DECIMAL(38,2)) AS points_earned,
+       CAST(redeemed AS BIGINT) AS points_redeemed, CAST(outstanding AS DECIMAL(38,2)) AS outstanding_points,
+       CAST({_ratio("tier_cost", "tier_redeemed", scale=6)} AS DECIMAL(38,6)) AS value_per_point,
+       CAST({_ratio("outstanding * tier_cost", "tier_redeemed")} AS DECIMAL(38,2)) AS outstanding_value_cad
+FROM priced"""
+
+MEMBER_TENURE_VALUE_SQL = _MA + f"""
+, as_of AS (SELECT max(activity_date) AS d FROM activity)
+SELECT CAST(floor(date_diff('month', m.enrollment_date, as_of.d) / 12) AS INT) AS tenure_years,
+       min(m.loyalty_card) AS loyalty_card, count(*) AS members,
+       CAST({_ratio("sum(m.clv)", "count(m.clv)")} AS DECIMAL(14,2)) AS avg_clv,
+       CAST({_ratio("count(m.cancellation_date)", "count(*)", factor=100)} AS DECIMAL(10,2)) AS churn_rate_pct
+FROM members m, as_of
+GROUP BY 1, {_fold("m.loyalty_card")}"""
+
 QUERIES = {
     "clean_members": CLEAN_MEMBERS_SQL,
     "clean_activity": CLEAN_ACTIVITY_SQL,
@@ -577,6 +606,8 @@ QUERIES = {
     "check_text_lengths": CHECK_TEXT_LENGTHS_SQL,
     "row_count_reconciliation": ROW_COUNT_RECONCILIATION_SQL,
     "delete_restricted": DELETE_RESTRICTED_SQL,
+    "points_liability": POINTS_LIABILITY_SQL,
+    "member_tenure_value": MEMBER_TENURE_VALUE_SQL,
 }
 
 
