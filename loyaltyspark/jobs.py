@@ -276,12 +276,12 @@ def validate_published_tables(spark: SparkSession, source_dir: str, mode: str =
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split constraint-breaking rows into a quarantine; writes the valid tables
     and the quarantine (with reasons) under ``output_dir``."""
-    output_dir = output_dir or new_run_folder(spark, "quarantine")
+    output_dir = new_run_folder(spark, "quarantine", output_dir)
     t = CleanTables(spark, source_dir)
     members, activity, quarantine = val.quarantine_split(t.members, t.activity)
-    members.write.mode("overwrite").parquet(f"{output_dir}/members")
-    activity.write.mode("overwrite").parquet(f"{output_dir}/activity")
-    quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    members.write.mode("errorifexists").parquet(f"{output_dir}/members")
+    activity.write.mode("errorifexists").parquet(f"{output_dir}/activity")
+    quarantine.write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     return spark.read.parquet(f"{output_dir}/quarantine")
 
 
@@ -299,27 +299,27 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply delete requests; writes the members table without deleted members
     under ``output_dir`` (activity is unchanged) and returns each request's status."""
-    output_dir = output_dir or new_run_folder(spark, "deletes")
+    output_dir = new_run_folder(spark, "deletes", output_dir)
     t = CleanTables(spark, source_dir)
     statuses = mnt.delete_statuses(t.raw.requests(), t.members, t.activity)
-    statuses.write.mode("overwrite").parquet(f"{output_dir}/statuses")
+    statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
-    mnt.apply_deletes(t.members, statuses).write.mode("overwrite").parquet(f"{output_dir}/members")
+    mnt.apply_deletes(t.members, statuses).write.mode("errorifexists").parquet(f"{output_dir}/members")
     return statuses
 
 
 def _remap(spark: SparkSession, source_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    output_dir = output_dir or new_run_folder(spark, "remaps")
+    output_dir = new_run_folder(spark, "remaps", output_dir)
     t = CleanTables(spark, source_dir)
     statuses = mnt.remap_statuses(t.raw.requests(), t.members, t.activity)
-    statuses.write.mode("overwrite").parquet(f"{output_dir}/statuses")
+    statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
     chains = mnt.resolve_remap_chains(statuses)
-    chains.write.mode("overwrite").parquet(f"{output_dir}/chains")
+    chains.write.mode("errorifexists").parquet(f"{output_dir}/chains")
     chains = spark.read.parquet(f"{output_dir}/chains")
     members, activity = mnt.apply_remaps(t.members, t.activity, chains)
-    members.write.mode("overwrite").parquet(f"{output_dir}/members")
-    activity.write.mode("overwrite").parquet(f"{output_dir}/activity")
+    members.write.mode("errorifexists").parquet(f"{output_dir}/members")
+    activity.write.mode("errorifexists").parquet(f"{output_dir}/activity")
     return statuses, chains
 
 
@@ -380,7 +380,7 @@ def member_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_clean_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the four clean tables as loader-ready CSV and return the members
     export read back as text."""
-    output_dir = output_dir or new_run_folder(spark, "export")
+    output_dir = new_run_folder(spark, "export", output_dir)
     paths = pub.export_clean_csv(CleanTables(spark, source_dir), output_dir)
     return pub.exported_members_text(spark, paths["members"])
 
@@ -389,18 +389,18 @@ def load_clean_tables(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, database: str = "loyalty"
 ) -> DataFrame:
     """Export, then load the exports into typed catalog tables and validate them."""
-    output_dir = output_dir or new_run_folder(spark, "load")
+    output_dir = new_run_folder(spark, "load", output_dir)
     paths = pub.export_clean_csv(CleanTables(spark, source_dir), f"{output_dir}/export")
     loaded, summary = pub.load_clean_tables(spark, paths, database, f"{output_dir}/warehouse")
-    summary.write.mode("overwrite").parquet(f"{output_dir}/validation")
+    summary.write.mode("errorifexists").parquet(f"{output_dir}/validation")
     return loaded
 
 
 def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    output_dir = output_dir or new_run_folder(spark, "cleaning")
+    output_dir = new_run_folder(spark, "cleaning", output_dir)
     return pub.run_cleaning(CleanTables(spark, source_dir), output_dir)
 
 
 def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    output_dir = output_dir or new_run_folder(spark, "reports")
+    output_dir = new_run_folder(spark, "reports", output_dir)
     return pub.exploratory_report_suite(CleanTables(spark, source_dir), output_dir)

@@ -217,17 +217,23 @@ def quarterly_activity(activity: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def late_arrivals_by_month(feed: DataFrame, late_after_days: int = 14) -> DataFrame:
-    """How many days after the end of its month each feed row landed (UTC)."""
-    dated = feed.where(F.col("activity_date").isNotNull()).select(
+    """How many days after the end of its month each feed row landed (UTC).
+
+    Rows without a month are grouped too and their group dropped afterwards,
+    by a test on the group's row count that stays above the aggregation (a
+    filter on the parsed month would be pushed beneath the parsing).
+    """
+    dated = feed.select(
         "activity_date", "received_at",
         F.datediff(utc_date(F.col("received_at")), F.add_months("activity_date", 1)).alias("lateness_days"),
     )
-    return dated.groupBy("activity_date").agg(
+    out = dated.groupBy("activity_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("lateness_days") > late_after_days).alias("late_rows"),
         F.max("lateness_days").cast("int").alias("max_lateness_days"),
         F.max("received_at").alias("last_received_at"),
     )
+    return out.where(F.when(F.col("rows") > 0, F.col("activity_date").isNotNull()))
 
 
 def redelivered_feed_rows(raw_feed: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def published_schema(table: str) -> str:
 
 
 def load_clean_tables(
-    spark: SparkSession, export_dirs: dict[str, str], database: str, location: str | None = None
+    spark: SparkSession, export_dirs: dict[str, str], database: str, location: str
 ) -> tuple[DataFrame, DataFrame]:
     """Load the CSV exports into typed tables (full refresh, parents first) and
     validate them. Returns (loaded rows per table, validation summary)."""
@@ -62,7 +62,8 @@ def load_clean_tables(
 
 def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
     """Clean all four inputs, check integrity, then write the four clean tables
-    and the 20-row audit as headed CSV. Reruns replace earlier outputs.
+    and the 20-row audit as headed CSV under ``output_dir`` (a new folder;
+    a rerun writes a new one, which supersedes the earlier run).
     Returns (table_name, row_count) of the rows written."""
     outputs = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in clean_outputs(t).items()}
     orphans = outputs["activity"].join(outputs["members"].select("loyalty_number"), "loyalty_number", "left_anti")
@@ -101,7 +102,7 @@ def exploratory_report_suite(t: CleanTables, output_dir: str) -> DataFrame:
     written = []
     for name, build in REPORTS:
         path = os.path.join(output_dir, name)
-        build(members, activity).write.mode("overwrite").parquet(path)
+        build(members, activity).write.mode("errorifexists").parquet(path)
         written.append((name, t.spark.read.parquet(path).count()))
     return t.spark.createDataFrame(written, "report_name string, row_count bigint").select(
         "report_name", F.col("row_count").cast("bigint")

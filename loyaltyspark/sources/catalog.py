@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -27,22 +28,33 @@ def work_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder for one run's outputs under the work root."""
-    return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+def new_run_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A new folder name for one run's outputs, under ``parent`` or the work root.
+
+    Jobs only ever write below such a folder, so a rerun never deletes or
+    overwrites an earlier run's files: the newest run folder is the current
+    output.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return os.path.join(parent or work_root(spark), f"{purpose}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
 def publish_tables(
     spark: SparkSession,
     tables: Sequence[tuple[str, DataFrame]],
     database: str,
-    location: str | None = None,
+    location: str,
 ) -> None:
     """Create ``database`` if missing, then drop and recreate each table in the
-    given order (parents before children): a full refresh."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    given order (parents before children): a full refresh of the catalog.
+
+    Tables are external, stored as Parquet at ``location/<table>`` (a new
+    folder): dropping a table removes its catalog entry, never files, so an
+    earlier refresh's data stays readable until its folder is retired.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, _ in reversed(tables):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     for name, df in tables:
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        (df.write.mode("errorifexists").format("parquet").option("path", os.path.join(location, name))
+         .saveAsTable(f"`{database}`.`{name}`"))

@@ -1,8 +1,9 @@
 """Continuous loading of the members export with Structured Streaming.
 
-Lines arrive in line order. Each micro-batch appends its typed lines to a log
+Lines arrive in line order. Each micro-batch appends its lines to a log
 (``lines/batch=<id>``, rewritten as a whole when a batch is replayed) and then
-rebuilds the members table from every line read so far: a key keeps its first
+writes a new version of the members table (``members/batch=<id>``) built from
+every line read so far; readers take the newest version. A key keeps its first
 valid line, so later lines never replace it, while salary medians, and hence
 imputed salaries, follow all lines read so far. Once the whole export has
 been read the table equals the batch cleaning result.
@@ -27,17 +28,18 @@ def _lines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def members_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The members table as of the last completed batch."""
-    return spark.read.parquet(os.path.join(output_dir, TABLE))
+    """The members table as of the last completed batch (its newest version)."""
+    versions = spark.read.parquet(os.path.join(output_dir, TABLE))
+    latest = versions.agg(F.max("batch").alias("batch"))
+    return versions.join(F.broadcast(latest), "batch", "left_semi").drop("batch")
 
 
 def _rebuild(spark: SparkSession, output_dir: str, batch_id: int) -> None:
     lines = _lines(spark, output_dir).drop("batch")
     filled, _ = mem.impute_salaries(mem.typed_lines(lines))
     table = mem.finish_members(mem.valid_first_lines(filled))
-    version = os.path.join(output_dir, "versions", f"batch={batch_id}")
-    table.write.mode("overwrite").parquet(version)
-    spark.read.parquet(version).write.mode("overwrite").parquet(os.path.join(output_dir, TABLE))
+    # A replayed batch rewrites only its own version folder.
+    table.write.mode("overwrite").parquet(os.path.join(output_dir, TABLE, f"batch={batch_id}"))
 
 
 def start_member_load(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
