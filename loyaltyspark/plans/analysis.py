@@ -167,9 +167,10 @@ def monthly_trend_change(activity: DataFrame) -> DataFrame:
 
 
 def member_month_gaps(activity: DataFrame) -> DataFrame:
+    # Clean activity is keyed by (member, month), so rows per member are distinct months.
     per = activity.groupBy("loyalty_number").agg(
         F.min("activity_date").alias("first_month"), F.max("activity_date").alias("last_month"),
-        F.count_distinct("activity_date").alias("reported_months"),
+        F.count(F.lit(1)).alias("reported_months"),
     )
     expected = (F.year("last_month") - F.year("first_month")) * 12 + F.month("last_month") - F.month("first_month") + 1
     out = per.withColumn("expected_months", expected.cast("bigint")).withColumn(

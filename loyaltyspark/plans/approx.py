@@ -20,9 +20,10 @@ def label_map(df: DataFrame, column: str) -> DataFrame:
     return spellings.withColumn("_k", folded(F.col("spelling"))).join(labels, "_k").drop("_k")
 
 
-def with_label(df: DataFrame, column: str) -> DataFrame:
-    """Replace ``column`` by its folded group label, joining the small spelling map."""
-    mapping = label_map(df, column).withColumnRenamed("spelling", column)
+def with_label(df: DataFrame, column: str, spellings: DataFrame | None = None) -> DataFrame:
+    """Replace ``column`` by its folded group label, joining the small spelling
+    map (built from ``spellings`` when given, e.g. a dimension table)."""
+    mapping = label_map(spellings if spellings is not None else df, column).withColumnRenamed("spelling", column)
     return join_lookup(df, mapping, column, "left").drop(column).withColumnRenamed("label", column)
 
 
