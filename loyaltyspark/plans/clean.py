@@ -41,7 +41,8 @@ class CleanTables:
 
     @cached_property
     def members(self) -> DataFrame:
-        return mem.finish_members(mem.valid_first_lines(self.imputed_lines))
+        members = mem.finish_members(mem.valid_first_lines(self.imputed_lines))
+        return members.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def feed(self) -> DataFrame:
