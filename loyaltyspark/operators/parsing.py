@@ -49,27 +49,28 @@ def clean_text_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return staged.select(*[cleaned.get(c, F.col(_q(c))) for c in order])
 
 
+# Text that is already a decimal with at most 17 whole digits and 6 places:
+# it converts to decimal(38,6) exactly, with no rounding step.
+SHORT_NUMBER_PATTERN = "^[+-]?[0-9]{1,17}([.][0-9]{0,6})?$"
+
+
 def parse_number_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``decimal(38,6)`` columns parsed from text (``{output: source}``):
-    plain decimal notation only, kept to 6 places half to even, else NULL."""
-    pattern = sql_string(NUMBER_PATTERN)
-    exact = df.select(
-        "*",
-        *[
-            F.expr(f"CASE WHEN {_q(src)} RLIKE {pattern} THEN try_cast({_q(src)} AS decimal(38,18)) END").alias(
-                f"__exact_{out}"
-            )
-            for out, src in columns.items()
-        ],
-    )
-    rounded = exact.select(
-        *[F.col(_q(c)) for c in df.columns],
-        *[
-            F.expr(f"try_cast(bround(`__exact_{out}`, {PARSE_SCALE}) AS decimal(38,6))").alias(out)
-            for out in columns
-        ],
-    )
-    return rounded
+    plain decimal notation only, kept to 6 places half to even, else NULL.
+
+    Short plain decimals (the common case) are cast directly; only longer
+    forms, exponents and excess places go through the wide parse and rounding.
+    """
+    short, full = sql_string(SHORT_NUMBER_PATTERN), sql_string(NUMBER_PATTERN)
+    parsed = [
+        F.expr(
+            f"CASE WHEN {_q(src)} RLIKE {short} THEN CAST({_q(src)} AS decimal(38,6)) "
+            f"WHEN {_q(src)} RLIKE {full} "
+            f"THEN try_cast(bround(try_cast({_q(src)} AS decimal(38,18)), {PARSE_SCALE}) AS decimal(38,6)) END"
+        ).alias(out)
+        for out, src in columns.items()
+    ]
+    return df.select("*", *parsed)
 
 
 def as_whole(column: str) -> str:
