@@ -92,7 +92,7 @@ def count_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     t = CleanTables(spark, source_dir)
-    return act.orphan_rows(t.raw.activity(), t.members)
+    return act.orphan_rows(t.raw.activity(), t.member_keys)
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +288,7 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: st
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     t = CleanTables(spark, source_dir)
     return aud.row_count_reconciliation(
-        t.member_lines, t.members, t.feed, t.member_split, t.calendar_lines, t.calendar,
+        t.member_lines, t.member_keys, t.feed, t.member_split, t.calendar_lines, t.calendar,
         t.raw.dictionary(), t.dictionary,
     )
 
@@ -301,7 +301,7 @@ def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | No
     under ``output_dir`` (activity is unchanged) and returns each request's status."""
     output_dir = new_run_folder(spark, "deletes", output_dir)
     t = CleanTables(spark, source_dir)
-    statuses = mnt.delete_statuses(t.raw.requests(), t.members, t.activity)
+    statuses = mnt.delete_statuses(t.raw.requests(), t.member_keys, t.activity)
     statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
     mnt.apply_deletes(t.members, statuses).write.mode("errorifexists").parquet(f"{output_dir}/members")
@@ -311,7 +311,7 @@ def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | No
 def _remap(spark: SparkSession, source_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
     output_dir = new_run_folder(spark, "remaps", output_dir)
     t = CleanTables(spark, source_dir)
-    statuses = mnt.remap_statuses(t.raw.requests(), t.members, t.activity)
+    statuses = mnt.remap_statuses(t.raw.requests(), t.member_keys, t.activity)
     statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
     chains = mnt.resolve_remap_chains(statuses)

@@ -44,6 +44,12 @@ class CleanTables:
         members = mem.finish_members(mem.valid_first_lines(self.imputed_lines))
         return members.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def member_keys(self) -> DataFrame:
+        """Keys of the clean members. A key is clean when it has a line with every
+        required field; salary is not required, so the key set needs no imputation."""
+        return mem.valid_member_keys(self.member_lines)
+
     @cached_property
     def feed(self) -> DataFrame:
         return act.typed_feed(self.raw.activity())
@@ -54,11 +60,11 @@ class CleanTables:
 
     @cached_property
     def member_split(self) -> DataFrame:
-        return act.membership_split(self.merged_months, self.members)
+        return act.membership_split(self.merged_months, self.member_keys)
 
     @cached_property
     def activity(self) -> DataFrame:
-        members_only = self.merged_months.join(act.member_keys(self.members), "loyalty_number", "left_semi")
+        members_only = self.merged_months.join(self.member_keys, "loyalty_number", "left_semi")
         return act.publish_activity(members_only)
 
     @cached_property

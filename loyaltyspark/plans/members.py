@@ -129,6 +129,12 @@ def valid_first_lines(lines: DataFrame) -> DataFrame:
     return keep_first(lines.where(all_present(schema.MEMBER_REQUIRED)), ["loyalty_number"], "line_no")
 
 
+def valid_member_keys(lines: DataFrame) -> DataFrame:
+    """Distinct keys that have at least one line with every required field:
+    exactly the keys of the clean members table."""
+    return lines.where(all_present(schema.MEMBER_REQUIRED)).select("loyalty_number").distinct()
+
+
 def finish_members(first: DataFrame) -> DataFrame:
     """Project and round the published member columns."""
     return first.select(
