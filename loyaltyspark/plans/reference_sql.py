@@ -558,6 +558,30 @@ SELECT CAST(floor(date_diff('month', m.enrollment_date, as_of.d) / 12) AS INT) A
 FROM members m, as_of
 GROUP BY 1, {_fold("m.loyalty_card")}"""
 
+_COMPARED = sorted(("country", "province", "city", "postal_code", "gender", "education", "salary", "marital_status",
+                    "loyalty_card", "clv", "enrollment_type", "enrollment_year", "enrollment_month",
+                    "cancellation_year", "cancellation_month"))
+
+DUPLICATE_MEMBER_CONFLICTS_SQL = _with(MEMBER_CTES) + f"""
+, keyed AS (SELECT t.*, {_whole("t.loyalty_number")} AS k FROM member_text t)
+SELECT d.k AS loyalty_number, d.copies, d.conflicting_fields, f.line_no AS kept_line_no
+FROM (
+    SELECT k, count(*) AS copies,
+           list_filter([{", ".join(
+               f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+               for c in _COMPARED)}],
+                       lambda x: x IS NOT NULL) AS conflicting_fields
+    FROM keyed WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1) d
+LEFT JOIN first_valid f ON f.loyalty_number = d.k"""
+
+EXPORT_CLEAN_CSV_SQL = _with(MEMBER_CTES) + """
+SELECT CAST(loyalty_number AS VARCHAR) AS loyalty_number,
+       """ + ",\n       ".join(
+    f"coalesce(CAST({c} AS VARCHAR), '\\N') AS {c}"
+    for c in ("country", "province", "city", "postal_code", "gender", "education", "salary", "marital_status",
+              "loyalty_card", "clv", "enrollment_type", "enrollment_date", "cancellation_date")
+) + "\nFROM members"
+
 QUERIES = {
     "clean_members": CLEAN_MEMBERS_SQL,
     "clean_activity": CLEAN_ACTIVITY_SQL,
@@ -608,6 +632,8 @@ QUERIES = {
     "delete_restricted": DELETE_RESTRICTED_SQL,
     "points_liability": POINTS_LIABILITY_SQL,
     "member_tenure_value": MEMBER_TENURE_VALUE_SQL,
+    "duplicate_member_conflicts": DUPLICATE_MEMBER_CONFLICTS_SQL,
+    "export_clean_csv": EXPORT_CLEAN_CSV_SQL,
 }
 
 
