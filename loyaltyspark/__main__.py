@@ -2,7 +2,9 @@
 
     python -m loyaltyspark <job> <landing_folder> [--output FOLDER] [--show N]
 
-Without ``--output`` the result is shown; with it, the result is written as
+Without ``--output`` the result is shown. With it, jobs that write (cleaning
+run, exports, report suite, key maintenance) write their outputs to a new
+folder below FOLDER and show their summary; other jobs write their result as
 Parquet to a new folder below FOLDER. ``python -m loyaltyspark --list`` names
 the jobs. The session comes from ``SparkSession.builder.getOrCreate()``, so
 ``spark-submit`` settings (master, memory, ``spark.checkpoint.dir``) apply.
@@ -42,7 +44,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.landing_folder:
         parser.error("give a job name (see --list) and a landing folder")
     spark = SparkSession.builder.appName(f"loyaltyspark-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.landing_folder)
+    job = registry[args.job]
+    if args.output and "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, args.landing_folder, output_dir=args.output)
+        result.show(args.show, truncate=False)
+        return 0
+    result = job(spark, args.landing_folder)
     if args.output:
         target = new_run_folder(spark, args.job, args.output)
         result.write.mode("errorifexists").parquet(target)
