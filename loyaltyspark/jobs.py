@@ -38,10 +38,12 @@ def clean_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per valid calendar date with its period starts as parsed."""
     return CleanTables(spark, source_dir).calendar
 
 
 def clean_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (table_name, field, description) rows of the data dictionary."""
     return CleanTables(spark, source_dir).dictionary
 
 
@@ -51,18 +53,22 @@ def clean_strings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_member_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member key and numeric fields parsed from text; unparsable values are NULL."""
     return mem.parsed_fields(mem.cleaned_text(LandingTables(spark, source_dir).members()))
 
 
 def member_month_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment and cancellation month starts per member line."""
     return mem.month_dates(LandingTables(spark, source_dir).members())
 
 
 def salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact salary medians per education level, per tier after the first fill, and overall."""
     return CleanTables(spark, source_dir).salary_medians
 
 
 def impute_salary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member line's salary after median filling, and which level filled it."""
     filled = CleanTables(spark, source_dir).imputed_lines
     return filled.select(
         "line_no", F.bround("salary", 2).try_cast(mem.MONEY_TYPE).alias("salary"), "salary_source"
@@ -70,19 +76,23 @@ def impute_salary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_first_valid_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The line kept for each member key: the first one with every required field."""
     lines = CleanTables(spark, source_dir).member_lines
     return mem.valid_first_lines(lines).select("loyalty_number", "line_no")
 
 
 def forward_fill_table_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dictionary line's table name, carried down from the label above it."""
     return ref.table_names(LandingTables(spark, source_dir).dictionary()).select("line_no", "table_name")
 
 
 def merge_member_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows summed per member and month, with the number of rows merged."""
     return act.merge_member_months(act.typed_feed(LandingTables(spark, source_dir).activity()))
 
 
 def count_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member keys exported on more than one line, with copies and first line."""
     keys = mem.parsed_fields(mem.cleaned_text(LandingTables(spark, source_dir).members()))
     counts = keys.groupBy("loyalty_number").agg(
         F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no")
@@ -91,6 +101,7 @@ def count_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows whose member key is not a clean member."""
     t = CleanTables(spark, source_dir)
     return act.orphan_rows(t.raw.activity(), t.member_keys)
 
@@ -109,47 +120,57 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tier_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members, mean lifetime value and salary spread per loyalty tier."""
     return rep.tier_value(CleanTables(spark, source_dir).members)
 
 
 def member_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member count and mean lifetime value per province and gender."""
     return rep.member_distribution(CleanTables(spark, source_dir).members)
 
 
 def tier_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, distance and mean distance per member-month, per loyalty tier."""
     t = CleanTables(spark, source_dir)
     return rep.tier_activity(t.members, t.activity)
 
 
 def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights and distance per activity year and month."""
     return rep.monthly_trend(CleanTables(spark, source_dir).activity)
 
 
 def redemption_by_education(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points earned, redeemed, redemption cost and rate per education level."""
     t = CleanTables(spark, source_dir)
     return rep.redemption_by_education(t.members, t.activity)
 
 
 def redemption_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Points earned, redeemed, redemption cost and rate per loyalty tier."""
     t = CleanTables(spark, source_dir)
     return rep.redemption_by_tier(t.members, t.activity)
 
 
 def cohort_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolled, cancelled and churn rate per enrolment year."""
     return rep.cohort_churn(CleanTables(spark, source_dir).members)
 
 
 def status_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Member count and mean monthly flights and points, active against churned."""
     t = CleanTables(spark, source_dir)
     return rep.status_behavior(t.members, t.activity)
 
 
 def top_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten members with the most distance flown."""
     t = CleanTables(spark, source_dir)
     return rep.top_members(t.members, t.activity)
 
 
 def tier_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights, distance and flying members per tier and month."""
     t = CleanTables(spark, source_dir)
     return rep.tier_monthly_trend(t.members, t.activity)
 
@@ -158,58 +179,71 @@ def tier_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def member_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime totals and first and last flying month per member."""
     t = CleanTables(spark, source_dir)
     return ana.member_lifetime_summary(t.members, t.activity)
 
 
 def members_without_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean members with no activity row."""
     t = CleanTables(spark, source_dir)
     return ana.members_without_activity(t.members, t.activity)
 
 
 def activity_after_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights recorded after a member's cancellation month."""
     t = CleanTables(spark, source_dir)
     return ana.activity_after_cancellation(t.members, t.activity)
 
 
 def cohort_activity_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each enrolment-year cohort flying in each month."""
     t = CleanTables(spark, source_dir)
     return ana.cohort_activity_retention(t.members, t.activity)
 
 
 def monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members reported and members flying per activity month."""
     return ana.monthly_active_members(CleanTables(spark, source_dir).activity)
 
 
 def enrollment_by_month_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New enrolments and later cancellations per month and enrolment type."""
     return ana.enrollment_by_month_type(CleanTables(spark, source_dir).members)
 
 
 def churn_by_enrollment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate and mean lifetime value per enrolment type and tier."""
     return ana.churn_by_enrollment_type(CleanTables(spark, source_dir).members)
 
 
 def churn_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per province, spellings folded."""
     return ana.churn_by_province(CleanTables(spark, source_dir).members)
 
 
 def province_label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How province spellings fold into groups ignoring case and accents."""
     return ana.province_label_variants(CleanTables(spark, source_dir).members)
 
 
 def points_running_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member's running points balance, month by month."""
     return ana.points_running_balance(CleanTables(spark, source_dir).activity)
 
 
 def monthly_trend_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month and year-over-year change in flights and distance."""
     return ana.monthly_trend_change(CleanTables(spark, source_dir).activity)
 
 
 def member_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members with months missing between their first and last reported month."""
     return ana.member_month_gaps(CleanTables(spark, source_dir).activity)
 
 
 def duplicate_member_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For keys exported more than once, the fields whose copies disagree."""
     t = CleanTables(spark, source_dir)
     text = mem.cleaned_text(t.raw.members())
     keys = mem.parsed_fields(text).select("line_no", "loyalty_number")
@@ -218,24 +252,29 @@ def duplicate_member_conflicts(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quarterly_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity per calendar quarter, quarter starts taken from the clean calendar."""
     t = CleanTables(spark, source_dir)
     return ana.quarterly_activity(t.activity, t.calendar)
 
 
 def late_arrivals_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late feed rows land after the end of their activity month."""
     return ana.late_arrivals_by_month(CleanTables(spark, source_dir).feed)
 
 
 def redelivered_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed files holding rows that occur more than once."""
     return ana.redelivered_feed_rows(LandingTables(spark, source_dir).activity())
 
 
 def points_liability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outstanding points per tier and month, valued in Canadian dollars."""
     t = CleanTables(spark, source_dir)
     return ana.points_liability(t.members, t.activity)
 
 
 def member_tenure_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members, mean lifetime value and churn by whole years of tenure and tier."""
     t = CleanTables(spark, source_dir)
     return ana.member_tenure_value(t.members, t.activity)
 
@@ -248,28 +287,34 @@ def _clean_four(t: CleanTables) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column the published schema requires."""
     return val.check_not_null(_clean_four(CleanTables(spark, source_dir)))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated primary key values of each clean table."""
     return val.check_unique_keys(_clean_four(CleanTables(spark, source_dir)))
 
 
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of the eight declared value rules."""
     t = CleanTables(spark, source_dir)
     return val.check_rules(t.members, t.activity)
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity keys without a clean member."""
     t = CleanTables(spark, source_dir)
     return val.check_foreign_key(t.activity, t.members)
 
 
 def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text lengths and numeric ranges against the published column types."""
     return val.check_text_lengths(_clean_four(CleanTables(spark, source_dir)))
 
 
 def validate_published_tables(spark: SparkSession, source_dir: str, mode: str = "report") -> DataFrame:
+    """Every declared constraint with its violation count; mode 'fail' raises."""
     return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir)), mode)
 
 
@@ -286,6 +331,7 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: st
 
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and clean row counts per table, with every removed row accounted for."""
     t = CleanTables(spark, source_dir)
     return aud.row_count_reconciliation(
         t.member_lines, t.member_keys, t.feed, t.member_split, t.calendar_lines, t.calendar,
@@ -330,6 +376,7 @@ def remap_keys(spark: SparkSession, source_dir: str, output_dir: str | None = No
 
 
 def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each original key of an applied remap chain with its final key and hop count."""
     return _remap(spark, source_dir, output_dir)[1]
 
 
@@ -337,19 +384,23 @@ def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct flying members per month (HyperLogLog++)."""
     return apx.approx_monthly_active_members(CleanTables(spark, source_dir).activity)
 
 
 def approx_salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based salary median per education level."""
     return apx.approx_salary_medians(CleanTables(spark, source_dir).member_lines)
 
 
 def approx_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distance quantiles per member-month, per tier."""
     t = CleanTables(spark, source_dir)
     return apx.approx_distance_quantiles(t.members, t.activity)
 
 
 def approx_top_distance_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members holding at least 0.1% of all distance."""
     return apx.approx_top_distance_members(CleanTables(spark, source_dir).activity)
 
 
@@ -367,10 +418,12 @@ def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clv_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every member's lifetime value predicted by a regression on profile and activity."""
     return mdl.clv_model(_features(spark, source_dir))[0]
 
 
 def member_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural k-means segment of every member."""
     return mdl.member_segments(_features(spark, source_dir))
 
 
@@ -397,10 +450,13 @@ def load_clean_tables(
 
 
 def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean all four exports, check integrity, write them and the audit as CSV;
+    returns the rows written per table."""
     output_dir = new_run_folder(spark, "cleaning", output_dir)
     return pub.run_cleaning(CleanTables(spark, source_dir), output_dir)
 
 
 def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean once, write the eight exploratory reports as tables; returns rows per report."""
     output_dir = new_run_folder(spark, "reports", output_dir)
     return pub.exploratory_report_suite(CleanTables(spark, source_dir), output_dir)
