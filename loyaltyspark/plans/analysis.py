@@ -296,11 +296,9 @@ def member_tenure_value(members: DataFrame, activity: DataFrame) -> DataFrame:
     activity table (the data's own as-of date), in whole years; tiers are
     compared ignoring case and accents.
     """
-    as_of = activity.agg(F.max("activity_date").alias("_as_of"))
-    years = F.floor(F.months_between("_as_of", "enrollment_date") / 12).cast("int")
-    tenure = members.crossJoin(F.broadcast(as_of)).select(
-        years.alias("tenure_years"), "loyalty_card", "clv", "cancellation_date"
-    )
+    as_of = activity.agg(F.max("activity_date")).first()[0]
+    years = F.floor(F.months_between(F.lit(as_of).cast("date"), F.col("enrollment_date")) / 12).cast("int")
+    tenure = members.select(years.alias("tenure_years"), "loyalty_card", "clv", "cancellation_date")
     exact = tenure.groupBy("tenure_years", "loyalty_card").agg(
         F.count(F.lit(1)).alias("members"), F.count("cancellation_date").alias("cancelled"),
         F.sum("clv").alias("clv_sum"), F.count("clv").alias("clv_n"),

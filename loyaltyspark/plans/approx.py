@@ -66,12 +66,14 @@ def approx_distance_quantiles(members: DataFrame, activity: DataFrame, accuracy:
 def approx_top_distance_members(activity: DataFrame, share: float = 0.001) -> DataFrame:
     """Members holding at least ``share`` of all distance.
 
-    Per-member totals come from a partially aggregated sum (a pooled account is
-    combined inside each task first), so the reported totals are exact, which
-    is within any error bound; only members at or above the threshold return.
+    The overall total is fetched first (one number); per-member totals come
+    from a partially aggregated sum (a pooled account is combined inside each
+    task first), so the reported totals are exact, which is within any error
+    bound; only members at or above the threshold return.
     """
+    total = activity.agg(F.sum("distance")).first()[0] or 0
     per = activity.groupBy("loyalty_number").agg(F.sum("distance").alias("_d"))
-    total = activity.agg(F.sum("distance").alias("_total"))
-    return per.crossJoin(F.broadcast(total)).where(F.col("_d") >= F.col("_total") * F.lit(share)).select(
+    threshold = F.lit(total).cast("decimal(38,0)") * F.lit(share)
+    return per.where(F.col("_d") >= threshold).select(
         "loyalty_number", F.col("_d").cast("double").alias("estimated_distance")
     )

@@ -36,13 +36,14 @@ def member_features(members: DataFrame, activity: DataFrame) -> DataFrame:
         F.sum("points_accumulated").alias("points_earned"),
         F.sum("points_redeemed").alias("points_redeemed"),
     )
-    horizon = activity.agg(F.max("activity_date").alias("_horizon"))
+    horizon = activity.agg(F.max("activity_date")).first()[0]
     base = members.select(
         "loyalty_number", "salary", "clv", "enrollment_date", "cancellation_date",
         *[F.lower(F.col(c)).alias(c) for c in CATEGORICAL],
     )
-    out = base.join(per, "loyalty_number", "left").crossJoin(F.broadcast(horizon))
-    tenure = F.months_between(F.coalesce("_horizon", F.current_date()), F.col("enrollment_date"))
+    out = base.join(per, "loyalty_number", "left")
+    as_of = F.lit(horizon) if horizon is not None else F.current_date()
+    tenure = F.months_between(as_of, F.col("enrollment_date"))
     return out.select(
         "loyalty_number", *CATEGORICAL,
         F.col("salary").cast("double").alias("salary"),
