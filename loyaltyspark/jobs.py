@@ -111,7 +111,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     t = CleanTables(spark, source_dir)
     return aud.cleaning_audit(
         aud.member_counters(t.member_lines),
-        aud.activity_counters(t.feed, t.member_split),
+        aud.activity_counters(t.feed_groups, t.member_split),
         aud.calendar_counters(t.calendar_lines),
     )
 
@@ -334,7 +334,7 @@ def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw and clean row counts per table, with every removed row accounted for."""
     t = CleanTables(spark, source_dir)
     return aud.row_count_reconciliation(
-        t.member_lines, t.member_keys, t.feed, t.member_split, t.calendar_lines, t.calendar,
+        t.member_lines, t.member_keys, t.feed_groups, t.member_split, t.calendar_lines, t.calendar,
         t.raw.dictionary(), t.dictionary,
     )
 

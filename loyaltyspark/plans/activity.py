@@ -58,27 +58,39 @@ def usable_rows(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("loyalty_number").isNotNull() & F.col("activity_date").isNotNull())
 
 
-def merge_member_months(typed: DataFrame) -> DataFrame:
-    """One row per (loyalty_number, activity_date) with ``source_rows`` and the
-    exact sums of each measure (NULL when every value is NULL), unrounded.
-
-    Rows without a key or month are grouped too and their groups dropped after
-    the aggregation. The drop tests the group's row count, so the optimizer
-    keeps it above the aggregate: a plain filter on the parsed key and month
-    would be pushed beneath the parsing projections and re-parse every row.
+def feed_groups(typed: DataFrame) -> DataFrame:
+    """Every parsed feed row folded into its (loyalty_number, activity_date)
+    group, NULL keys and months included: ``source_rows``, the exact measure
+    sums, and ``negative_<measure>`` counts of values that were below zero.
+
+    One pass over the feed that serves the clean table, the audit counters and
+    the row-count reconciliation; partial aggregation folds a pooled account
+    to one row per month and task before any shuffle.
     """
-    merged = typed.groupBy(*schema.ACTIVITY_KEY).agg(
+    return typed.groupBy(*schema.ACTIVITY_KEY).agg(
         F.count(F.lit(1)).alias("source_rows"),
-        *[F.sum(m).alias(m) for m in schema.ACTIVITY_MEASURES],
+        *[F.sum(m).cast(SUM_TYPE).alias(m) for m in schema.ACTIVITY_MEASURES],
+        *[F.count_if(f"negative_{m}").alias(f"negative_{m}") for m in schema.ACTIVITY_MEASURES],
     )
+
+
+def usable_groups(groups: DataFrame) -> DataFrame:
+    """Groups with both a key and a month, as ``merge_member_months`` returns them.
+
+    The test refers to the group's row count, so the optimizer keeps it above
+    the aggregate: a plain filter on the parsed key and month would be pushed
+    beneath the parsing projections and re-parse every row.
+    """
     usable = F.when(
         F.col("source_rows") > 0, F.col("loyalty_number").isNotNull() & F.col("activity_date").isNotNull()
     )
-    return merged.where(usable).select(
-        *schema.ACTIVITY_KEY,
-        "source_rows",
-        *[F.col(m).cast(SUM_TYPE).alias(m) for m in schema.ACTIVITY_MEASURES],
-    )
+    return groups.where(usable).select(*schema.ACTIVITY_KEY, "source_rows", *schema.ACTIVITY_MEASURES)
+
+
+def merge_member_months(typed: DataFrame) -> DataFrame:
+    """One row per (loyalty_number, activity_date) with ``source_rows`` and the
+    exact sums of each measure (NULL when every value is NULL), unrounded."""
+    return usable_groups(feed_groups(typed))
 
 
 def member_keys(members: DataFrame) -> DataFrame:

@@ -54,9 +54,13 @@ class CleanTables:
     def feed(self) -> DataFrame:
         return act.typed_feed(self.raw.activity())
 
+    @cached_property
+    def feed_groups(self) -> DataFrame:
+        return act.feed_groups(self.feed).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def merged_months(self) -> DataFrame:
-        return act.merge_member_months(self.feed).persist(StorageLevel.MEMORY_AND_DISK)
+        return act.usable_groups(self.feed_groups)
 
     @cached_property
     def member_split(self) -> DataFrame:

@@ -71,7 +71,7 @@ def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
         raise IntegrityError("clean activity refers to members that are not in the clean members table")
     audit = aud.cleaning_audit(
         aud.member_counters(t.member_lines),
-        aud.activity_counters(t.feed, t.member_split),
+        aud.activity_counters(t.feed_groups, t.member_split),
         aud.calendar_counters(t.calendar_lines),
     )
     written = []

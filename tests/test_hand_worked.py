@@ -105,9 +105,9 @@ def test_clean_activity(activity):
 
 
 def test_activity_audit(raw_feed, members):
-    typed = act.typed_feed(raw_feed)
-    split = act.membership_split(act.merge_member_months(typed), members)
-    rows = aud.activity_counters(typed, split).orderBy("position").collect()
+    groups = act.feed_groups(act.typed_feed(raw_feed))
+    split = act.membership_split(act.usable_groups(groups), members)
+    rows = aud.activity_counters(groups, split).orderBy("position").collect()
     assert [r["count"] for r in rows] == [1, 1, 0, 0, 1, 0, 1, 1]
 
 
