@@ -13,12 +13,21 @@ from loyaltyspark.plans import reference_tables as ref
 from loyaltyspark.sources.tables import LandingTables
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Persist and fill the cache now, so that every later job (and every
+    branch of one job) reads it instead of computing it again."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
+
+
 class CleanTables:
     """Raw exports of a landing folder and the clean tables derived from them.
 
-    Intermediates read by more than one step (typed member lines, merged
-    member-months) are persisted so that the audit, the clean tables and the
-    reports of one job share a single computation.
+    Intermediates read by more than one step (typed member lines, the feed
+    folded per member-month, the clean members) are persisted, and filled when
+    first needed, so that the audit, the clean tables and the reports of one
+    job share a single computation.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -42,7 +51,7 @@ class CleanTables:
     @cached_property
     def members(self) -> DataFrame:
         members = mem.finish_members(mem.valid_first_lines(self.imputed_lines))
-        return members.persist(StorageLevel.MEMORY_AND_DISK)
+        return _materialized(members)
 
     @cached_property
     def member_keys(self) -> DataFrame:
@@ -56,7 +65,7 @@ class CleanTables:
 
     @cached_property
     def feed_groups(self) -> DataFrame:
-        return act.feed_groups(self.feed).persist(StorageLevel.MEMORY_AND_DISK)
+        return _materialized(act.feed_groups(self.feed))
 
     @cached_property
     def merged_months(self) -> DataFrame:
