@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _settle(df: DataFrame) -> DataFrame:
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once: later rounds start from its stored rows."""
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -21,39 +22,47 @@ def _settle(df: DataFrame) -> DataFrame:
     return df
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(key, component) for every key of ``edges``; component is the smallest key
-    reachable ignoring edge direction. Rounds grow with the longest path."""
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    links = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    links = _settle(links)
-    labels = _settle(links.select(F.col("a").alias("key")).distinct().withColumn("component", F.col("key")))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("key", "a"), "a").select(
-            F.col("b").alias("key"), F.col("component").alias("offer")
-        ).groupBy("key").agg(F.min("offer").alias("offer"))
-        updated = labels.join(offered, "key", "left").select(
-            "key", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
-        )
-        updated = _settle(updated)
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return updated.drop("_moved")
-        labels = updated.drop("_moved")
-    raise RuntimeError("connected components did not converge")
+    reachable ignoring edge direction.
+
+    Each round every key joins its neighbour (or itself) with the smallest
+    value of that round's hash, and the edges are redrawn between the keys
+    that were joined. Several keys of every group merge each round, whatever
+    the group's shape, so long paths take few rounds too. The loop ends when no
+    edge is left. Nulls are ignored.
+    """
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = settle(links.distinct())
+    members = links.select(F.explode(F.array("a", "b")).alias("key")).distinct().withColumn("at", F.col("key"))
+    links = links.where("a <> b")
+    number = 0
+    while not links.isEmpty():
+        number += 1
+        both = links.union(links.select("b", "a"))
+        order = F.struct(F.xxhash64("b", F.lit(number)).alias("h"), F.col("b").alias("k"))
+        nearest = both.groupBy("a").agg(F.min(order).alias("near"))
+        own = F.struct(F.xxhash64("a", F.lit(number)).alias("h"), F.col("a").alias("k"))
+        joined = settle(nearest.select(F.col("a").alias("old"), F.least("near", own)["k"].alias("new")))
+        members = settle(members.join(joined, members["at"] == joined["old"], "left").select("key", F.coalesce("new", "at").alias("at")))
+        ends = joined.withColumnsRenamed({"old": "old_b", "new": "new_b"})
+        links = links.join(joined, links["a"] == joined["old"]).join(ends, links["b"] == ends["old_b"])
+        links = settle(links.select(F.col("new").alias("a"), F.col("new_b").alias("b")).where("a <> b").distinct())
+    smallest = members.groupBy("at").agg(F.min("key").alias("component"))
+    return members.join(smallest, "at").select("key", "component")
 
 
 def follow_chains(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """(src, dst, hops) from every chain start (a key that is no edge's target)
     to the end of its chain, by pointer doubling: each round jumps twice as far."""
-    step = _settle(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.lit(1).alias("hops")))
+    step = settle(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.lit(1).alias("hops")))
     for _ in range(max_rounds):
         ahead = step.select(F.col("src").alias("_via"), F.col("dst").alias("_to"), F.col("hops").alias("_more"))
         jumped = step.join(ahead, step["dst"] == ahead["_via"], "left")
         moved = jumped.where(F.col("_via").isNotNull()).limit(1).count() > 0
         if not moved:
             break
-        step = _settle(jumped.select(
+        step = settle(jumped.select(
             "src", F.coalesce("_to", "dst").alias("dst"), (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops")
         ))
     else:
