@@ -95,24 +95,22 @@ def _coder(text: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
-def classify(documents: DataFrame, dictionaries: dict[str, bytes], text_column: str = "text") -> DataFrame:
-    """The documents with ``lang_pred`` and ``score`` appended, from whole texts alone.
+def classify(documents: DataFrame, dictionaries: dict[str, bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, lang_pred, score) for every document, from its whole text alone.
 
-    Columns of those names in the input are replaced. A null or letterless
-    text is unknown with score 0.
+    A null or letterless text is unknown with score 0. Repeated documents are
+    each classified; columns beside the two named ones are ignored.
     """
-    documents = documents.drop("lang_pred", "score")
-    at, shared = documents.columns.index(text_column), documents.sparkSession.sparkContext.broadcast(dictionaries)
+    texts, shared = documents.select(id_column, text_column), documents.sparkSession.sparkContext.broadcast(dictionaries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Classifier(shared.value)
         for batch in batches:
-            found = [model.predict(text.as_py()) for text in batch.column(at)]
-            columns = [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "lang_pred", "score"])
+            found = [model.predict(text.as_py()) for text in batch.column(1)]
+            columns = [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[id_column, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
-    return documents.mapInArrow(scan, f"{fields}, lang_pred string, score double")
+    return texts.mapInArrow(scan, f"`{id_column}` {texts.schema[0].dataType.simpleString()}, lang_pred string, score double")
 
 
 def held_out() -> Column:
@@ -123,11 +121,22 @@ def held_out() -> Column:
 def language_report(documents: DataFrame) -> DataFrame:
     """Learn from the labelled documents outside the held-out third, then classify them all."""
     dictionaries = train(documents.where(~held_out()))
-    found = classify(documents.select("doc_id", "text"), dictionaries)
+    found = classify(documents, dictionaries)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", (F.col("score") < MIN_SCORE).alias("rejected"))
 
 
 def remove_unclear(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language is clear, with all their columns."""
-    names = documents.columns
-    return classify(documents, train(documents.where(~held_out()))).where(F.col("score") >= min_score).select(*names)
+    """The documents whose language is clear, with all their columns.
+
+    Learns from the labelled ones among them. Where none is labelled, no
+    language can be told and all documents stay.
+    """
+    at, shared = documents.columns.index("text"), documents.sparkSession.sparkContext.broadcast(train(documents.where(~held_out())))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Classifier(shared.value)
+        for batch in batches:
+            clear = [not model.languages or model.predict(text.as_py())[1] >= min_score for text in batch.column(at)]
+            yield batch.filter(pa.array(clear, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -115,8 +115,11 @@ def mixture_report(documents: DataFrame) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
-    """The mixed corpus: every document once for each time it is taken, numbered by ``copy``."""
+    """The mixed corpus: every document once for each time it is taken.
+
+    ``copy`` numbers the repeats from 1 and replaces a column of that name.
+    """
     sizes = stage(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
-    copies = sample_copies(sizes, source_targets(sizes)).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), "copies")
-    taken = documents.drop("copy").join(copies.hint("shuffle_hash"), documents["doc_id"].eqNullSafe(copies["_taken_id"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_taken_id", "copies")
+    copies = sample_copies(sizes, source_targets(sizes)).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").cast("int").alias("_copies"))
+    taken = documents.drop("copy").join(copies.distinct().hint("shuffle_hash"), documents["doc_id"].eqNullSafe(copies["_taken"]))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_taken", "_copies")

@@ -49,6 +49,10 @@ class PageBlocks(HTMLParser):
         self._text: list[str] = []
         self._tags = self._skipped = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed, so they aren't counted."""
+        return j
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
             self.blocks.append((text, max(1, self._tags), self._within, self._skipped > 0))
