@@ -146,11 +146,10 @@ class Splitters:
 
 
 def compare_runs(runs: DataFrame, splitters: Splitters) -> DataFrame:
-    """Runs (key, id, start, strings, whole, many) that may hold repeated text.
+    """Runs (key, id, start, strings, whole) that may hold repeated text.
 
     ``whole`` marks a run that equals an earlier one. The others share their
-    anchor with a different run, or with very many, so single strings of
-    theirs may be repeated.
+    anchor with a different run, so single strings of theirs may be repeated.
     """
     shared = runs.sparkSession.sparkContext.broadcast((splitters.key, splitters.context, splitters.id))
 
@@ -191,24 +190,12 @@ def compare_runs(runs: DataFrame, splitters: Splitters) -> DataFrame:
         same = np.concatenate([[False], same_key & (context[1:] == context[:-1])])[: len(key)]
         groups = np.cumsum(np.concatenate([[0], ~same_key]))[: len(key)]
         different = np.bincount(groups, weights=~same)[groups] if len(key) else np.zeros(0)
-        edge = np.isin(key, split.key)
-        found = (strings > 0) & (same | edge | (different > 1))
-        columns = (key, ids, start, strings, same, edge | (different > MANY_RUNS))
-        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in columns], names=["key", "id", "start", "strings", "whole", "many"])
+        found = (strings > 0) & (same | (different > 1) | np.isin(key, split.key))
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (key, ids, start, strings, same)], names=["key", "id", "start", "strings", "whole"])
 
     buckets = len(splitters.key) + 1
     dealt = runs.mapInArrow(deal, f"bucket int, {_RUN}").repartitionById(buckets, F.col("bucket"))
-    return dealt.mapInArrow(compare, "key bigint, id bigint, start int, strings int, whole boolean, many boolean")
-
-
-def string_hashes(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each string of ``LENGTH`` bytes in a piece of text."""
-    strings = np.lib.stride_tricks.sliding_window_view(context, LENGTH)
-    words = np.ascontiguousarray(np.pad(strings, ((0, 0), (0, -LENGTH % 8)))).view(np.uint64)
-    one, two = np.zeros(len(words), dtype=np.uint64), np.ones(len(words), dtype=np.uint64)
-    for k in range(words.shape[1]):
-        one, two = mix(one + words[:, k]), (two ^ words[:, k]) * np.uint64(_STEP) + (two >> np.uint64(31))
-    return one.view(np.int64), mix(two).view(np.int64)
+    return dealt.mapInArrow(compare, "key bigint, id bigint, start int, strings int, whole boolean")
 
 
 def run_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -231,16 +218,30 @@ def run_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _all_strings(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """(hash, hash, id, start) of every string in rows of (key, id, start, context)."""
-    hashes = [string_hashes(np.frombuffer(x, dtype=np.uint8)) for x in batch.column(3).to_pylist()]
-    counts = np.array([len(x) for x, _ in hashes], dtype=np.int64)
-    ids, start = (np.repeat(batch.column(k).to_numpy(), counts) for k in (1, 2))
+    context = batch.column(3).cast(pa.large_binary())
+    _, offsets, data = context.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[context.offset : context.offset + len(context) + 1]
+    token, double = _hashes(np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]])
+    counts = np.diff(bounds) - LENGTH + 1
     within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    one, two = (np.concatenate([np.empty(0, dtype=np.int64), *(x[k] for x in hashes)]) for k in range(2))
-    return one, two, ids, (start + within).astype(np.int32)
+    at, end = np.repeat(bounds[:-1] - bounds[0], counts) + within, LENGTH - TOKEN
+    one = mix(double[at] + mix(double[at + end - TOKEN]))
+    two = mix(mix(mix(token[at] ^ np.uint64(_STEP)) + token[at + end // 2]) + token[at + end])
+    ids, start = (np.repeat(batch.column(k).to_numpy(), counts) for k in (1, 2))
+    return one.view(np.int64), two.view(np.int64), ids, (start + within).astype(np.int32)
+
+
+def _join_strings(ids: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+    """Single strings as runs (id, start, strings) of neighbouring ones."""
+    order = multikey_order([ids, start])
+    ids, start = ids[order], start[order]
+    new = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (start[1:] != start[:-1] + 1)])[: len(ids)])
+    strings = np.diff(np.append(new, len(ids))).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[new], start[new], strings)], names=["id", "start", "strings"])
 
 
 def compare_strings(contexts: DataFrame) -> DataFrame:
-    """(id, start) of each string that equals an earlier one, with all runs of an anchor in one task."""
+    """Runs (id, start, strings) that equal earlier text, found with all runs of an anchor in one task."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [_all_strings(batch) for batch in batches if batch.num_rows]
@@ -249,10 +250,10 @@ def compare_strings(contexts: DataFrame) -> DataFrame:
             order = multikey_order(columns)
             one, two, ids, start = (x[order] for x in columns)
             again = np.concatenate([[False], (one[1:] == one[:-1]) & (two[1:] == two[:-1])])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[again]), pa.array(start[again])], names=["id", "start"])
+            yield _join_strings(ids[again], start[again])
 
     tasks = 4 * int(contexts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return contexts.repartition(tasks, "key").mapInArrow(compare, "id bigint, start int")
+    return contexts.repartition(tasks, "key").mapInArrow(compare, "id bigint, start int, strings int")
 
 
 def compare_many_strings(contexts: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def compare_many_strings(contexts: DataFrame) -> DataFrame:
 
     strings = contexts.mapInArrow(split, "one bigint, two bigint, id bigint, start int")
     firsts = strings.groupBy("one", "two").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return strings.join(firsts, ["one", "two"]).where(F.struct("id", "start") != F.col("first")).select("id", "start")
+    return strings.join(firsts, ["one", "two"]).where(F.struct("id", "start") != F.col("first")).select("id", "start", F.lit(1).alias("strings"))
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
@@ -275,10 +276,14 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     sample = find_runs(texts.sample(share, seed=1)).select("key", "context", "id").toArrow()
     splitters = Splitters(*(sample[c].to_numpy() for c in ("key", "context", "id")), buckets)
     found = stage(compare_runs(find_runs(texts), splitters), "repeated-runs")
-    single = compare_strings(run_texts(texts, found.where("NOT whole AND NOT many")))
-    if not (many := found.where("NOT whole AND many")).isEmpty():
-        single = single.union(compare_many_strings(run_texts(texts, many)))
-    repeats = found.where("whole").select("id", "start", "strings").union(single.select("id", "start", F.lit(1)))
+    apart = found.where("NOT whole")
+    crowded = apart.groupBy("key").count().where(F.col("count") > MANY_RUNS).select("key")
+    if crowded.isEmpty():
+        single = compare_strings(run_texts(texts, apart))
+    else:
+        single = compare_strings(run_texts(texts, apart.join(crowded, "key", "left_anti")))
+        single = single.union(compare_many_strings(run_texts(texts, apart.join(crowded, "key", "left_semi"))))
+    repeats = found.where("whole").select("id", "start", "strings").union(single)
     span = F.struct("start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
     return repeats.groupBy("id").agg(F.collect_list(span).alias("spans"))
 
