@@ -9,7 +9,7 @@ them); otherwise it is persisted.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """(key, component) for every key of ``edges``; component is the smallest key
     reachable ignoring edge direction.
 
-    Each round every key joins its neighbour (or itself) with the smallest
-    value of that round's hash, and the edges are redrawn between the keys
-    that were joined. Several keys of every group merge each round, whatever
-    the group's shape, so long paths take few rounds too. The loop ends when no
-    edge is left. Nulls are ignored.
+    Each round every key joins its first neighbour (or stays, if it comes first
+    itself), and the edges are redrawn between the keys that were joined. Keys
+    are ordered by value in odd rounds, which gathers stars around their
+    smallest key at once, and by a new hash in even rounds, which shortens long
+    paths by a constant factor. The loop ends when no edge is left. Nulls are
+    ignored.
     """
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     links = settle(links.distinct())
@@ -39,15 +40,18 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     number = 0
     while not links.isEmpty():
         number += 1
+
+        def place(key: str, number: int = number) -> Column:
+            return F.struct((F.lit(0).cast("bigint") if number % 2 else F.xxhash64(key, F.lit(number))).alias("h"), F.col(key).alias("k"))
+
         both = links.union(links.select("b", "a"))
-        order = F.struct(F.xxhash64("b", F.lit(number)).alias("h"), F.col("b").alias("k"))
-        nearest = both.groupBy("a").agg(F.min(order).alias("near"))
-        own = F.struct(F.xxhash64("a", F.lit(number)).alias("h"), F.col("a").alias("k"))
-        joined = settle(nearest.select(F.col("a").alias("old"), F.least("near", own)["k"].alias("new")))
-        members = settle(members.join(joined, members["at"] == joined["old"], "left").select("key", F.coalesce("new", "at").alias("at")))
+        nearest = both.groupBy("a").agg(F.min(place("b")).alias("near"))
+        joined = settle(nearest.select(F.col("a").alias("old"), F.least("near", place("a"))["k"].alias("new")))
+        members = members.join(joined, members["at"] == joined["old"], "left").select("key", F.coalesce("new", "at").alias("at"))
         ends = joined.withColumnsRenamed({"old": "old_b", "new": "new_b"})
         links = links.join(joined, links["a"] == joined["old"]).join(ends, links["b"] == ends["old_b"])
         links = settle(links.select(F.col("new").alias("a"), F.col("new_b").alias("b")).where("a <> b").distinct())
+    members = settle(members)
     smallest = members.groupBy("at").agg(F.min("key").alias("component"))
     return members.join(smallest, "at").select("key", "component")
 
