@@ -200,17 +200,18 @@ def link_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     large = members.where("pieces > 1")
     everywhere = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
     if large.isEmpty():
-        links = verify(texts, members.select(*columns))
-    else:
-        central = large.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("weight"), "id"))).where(F.col("place") <= HUBS)
-        hubs = central.select("id", "group", everywhere, "registers")
-        links = stage(verify(texts, members.select(*columns).union(hubs).dropDuplicates(["id", "piece"])), "duplicate-links")
-        linked = connected_components(links).select(F.col("key").alias("id"), "component")
-        parts = large.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        main = parts.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-        alone = parts.join(main, "group").where("component <> main").select("id", "group", everywhere, "registers")
-        again = large.join(alone.select("group").distinct(), "group", "left_semi").select(*columns)
-        links = links.union(verify(texts, again.union(alone).dropDuplicates(["id", "piece"])))
+        # Every document is linked straight to one of its part: no path to follow.
+        parts = stage(verify(texts, members.select(*columns)), "duplicate-links").select(F.explode(F.array("src", "dst")).alias("key"), "dst").distinct()
+        return parts.join(parts.groupBy("dst").agg(F.min("key").alias("component")), "dst").select("key", "component")
+    central = large.withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("weight"), "id"))).where(F.col("place") <= HUBS)
+    hubs = central.select("id", "group", everywhere, "registers")
+    links = stage(verify(texts, members.select(*columns).union(hubs).dropDuplicates(["id", "piece"])), "duplicate-links")
+    linked = connected_components(links).select(F.col("key").alias("id"), "component")
+    parts = large.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = parts.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    alone = parts.join(main, "group").where("component <> main").select("id", "group", everywhere, "registers")
+    again = large.join(alone.select("group").distinct(), "group", "left_semi").select(*columns)
+    links = links.union(verify(texts, again.union(alone).dropDuplicates(["id", "piece"])))
     return connected_components(links)
 
 
