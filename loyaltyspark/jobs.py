@@ -288,41 +288,41 @@ def _clean_four(t: CleanTables) -> dict[str, DataFrame]:
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL counts of every column the published schema requires."""
-    return val.check_not_null(_clean_four(CleanTables(spark, source_dir)))
+    return val.check_not_null(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated primary key values of each clean table."""
-    return val.check_unique_keys(_clean_four(CleanTables(spark, source_dir)))
+    return val.check_unique_keys(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
 
 
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Violations of the eight declared value rules."""
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     return val.check_rules(t.members, t.activity)
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity keys without a clean member."""
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     return val.check_foreign_key(t.activity, t.members)
 
 
 def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text lengths and numeric ranges against the published column types."""
-    return val.check_text_lengths(_clean_four(CleanTables(spark, source_dir)))
+    return val.check_text_lengths(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
 
 
 def validate_published_tables(spark: SparkSession, source_dir: str, mode: str = "report") -> DataFrame:
     """Every declared constraint with its violation count; mode 'fail' raises."""
-    return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir)), mode)
+    return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir, share_feed=True)), mode)
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split constraint-breaking rows into a quarantine; writes the valid tables
     and the quarantine (with reasons) under ``output_dir``."""
     output_dir = new_run_folder(spark, "quarantine", output_dir)
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     members, activity, quarantine = val.quarantine_split(t.members, t.activity)
     members.write.mode("errorifexists").parquet(f"{output_dir}/members")
     activity.write.mode("errorifexists").parquet(f"{output_dir}/activity")
@@ -332,7 +332,7 @@ def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: st
 
 def row_count_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw and clean row counts per table, with every removed row accounted for."""
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     return aud.row_count_reconciliation(
         t.member_lines, t.member_keys, t.feed_groups, t.member_split, t.calendar_lines, t.calendar,
         t.raw.dictionary(), t.dictionary,
@@ -346,7 +346,7 @@ def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | No
     """Apply delete requests; writes the members table without deleted members
     under ``output_dir`` (activity is unchanged) and returns each request's status."""
     output_dir = new_run_folder(spark, "deletes", output_dir)
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     statuses = mnt.delete_statuses(t.raw.requests(), t.member_keys, t.activity)
     statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
@@ -356,7 +356,7 @@ def delete_restricted(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def _remap(spark: SparkSession, source_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
     output_dir = new_run_folder(spark, "remaps", output_dir)
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     statuses = mnt.remap_statuses(t.raw.requests(), t.member_keys, t.activity)
     statuses.write.mode("errorifexists").parquet(f"{output_dir}/statuses")
     statuses = spark.read.parquet(f"{output_dir}/statuses")
@@ -372,7 +372,7 @@ def _remap(spark: SparkSession, source_dir: str, output_dir: str | None) -> tupl
 def remap_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply remap requests in order; writes remapped members and activity (every
     activity row follows its member) under ``output_dir``; returns the statuses."""
-    return _remap(spark, source_dir, output_dir)[0]
+    return _remap(spark, source_dir, output_dir)[0].select("request_id", "old_key", "new_key", "status", "activity_rows_moved")
 
 
 def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -385,30 +385,30 @@ def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str |
 
 def approx_monthly_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct flying members per month (HyperLogLog++)."""
-    return apx.approx_monthly_active_members(CleanTables(spark, source_dir).activity)
+    return apx.approx_monthly_active_members(CleanTables(spark, source_dir, share_feed=True).activity)
 
 
 def approx_salary_medians(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based salary median per education level."""
-    return apx.approx_salary_medians(CleanTables(spark, source_dir).member_lines)
+    return apx.approx_salary_medians(CleanTables(spark, source_dir, share_feed=True).member_lines)
 
 
 def approx_distance_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based distance quantiles per member-month, per tier."""
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     return apx.approx_distance_quantiles(t.members, t.activity)
 
 
 def approx_top_distance_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members holding at least 0.1% of all distance."""
-    return apx.approx_top_distance_members(CleanTables(spark, source_dir).activity)
+    return apx.approx_top_distance_members(CleanTables(spark, source_dir, share_feed=True).activity)
 
 
 # Models -----------------------------------------------------------------------------
 
 
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = CleanTables(spark, source_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
     return mdl.member_features(t.members, t.activity)
 
 
@@ -434,7 +434,7 @@ def export_clean_csv(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Write the four clean tables as loader-ready CSV and return the members
     export read back as text."""
     output_dir = new_run_folder(spark, "export", output_dir)
-    paths = pub.export_clean_csv(CleanTables(spark, source_dir), output_dir)
+    paths = pub.export_clean_csv(CleanTables(spark, source_dir, share_feed=True), output_dir)
     return pub.exported_members_text(spark, paths["members"])
 
 
@@ -443,7 +443,7 @@ def load_clean_tables(
 ) -> DataFrame:
     """Export, then load the exports into typed catalog tables and validate them."""
     output_dir = new_run_folder(spark, "load", output_dir)
-    paths = pub.export_clean_csv(CleanTables(spark, source_dir), f"{output_dir}/export")
+    paths = pub.export_clean_csv(CleanTables(spark, source_dir, share_feed=True), f"{output_dir}/export")
     loaded, summary = pub.load_clean_tables(spark, paths, database, f"{output_dir}/warehouse")
     summary.write.mode("errorifexists").parquet(f"{output_dir}/validation")
     return loaded
@@ -453,10 +453,10 @@ def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None =
     """Clean all four exports, check integrity, write them and the audit as CSV;
     returns the rows written per table."""
     output_dir = new_run_folder(spark, "cleaning", output_dir)
-    return pub.run_cleaning(CleanTables(spark, source_dir), output_dir)
+    return pub.run_cleaning(CleanTables(spark, source_dir, share_feed=True), output_dir)
 
 
 def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean once, write the eight exploratory reports as tables; returns rows per report."""
     output_dir = new_run_folder(spark, "reports", output_dir)
-    return pub.exploratory_report_suite(CleanTables(spark, source_dir), output_dir)
+    return pub.exploratory_report_suite(CleanTables(spark, source_dir, share_feed=True), output_dir)

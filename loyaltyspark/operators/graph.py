@@ -1,6 +1,6 @@
-"""Iterative graph jobs over key-to-key edges: connected components and chains.
+"""Iterative graph job over key-to-key edges: connected components.
 
-Both are loops of joins that stop when nothing changes. Each round's result
+A loop of joins that stops when no edge is left. Each round's result
 is checkpointed to the session's checkpoint folder when one is configured
 (cutting the lineage so a lost executor recomputes one round, not all of
 them); otherwise it is persisted.
@@ -54,22 +54,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     members = settle(members)
     smallest = members.groupBy("at").agg(F.min("key").alias("component"))
     return members.join(smallest, "at").select("key", "component")
-
-
-def follow_chains(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
-    """(src, dst, hops) from every chain start (a key that is no edge's target)
-    to the end of its chain, by pointer doubling: each round jumps twice as far."""
-    step = settle(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.lit(1).alias("hops")))
-    for _ in range(max_rounds):
-        ahead = step.select(F.col("src").alias("_via"), F.col("dst").alias("_to"), F.col("hops").alias("_more"))
-        jumped = step.join(ahead, step["dst"] == ahead["_via"], "left")
-        moved = jumped.where(F.col("_via").isNotNull()).limit(1).count() > 0
-        if not moved:
-            break
-        step = settle(jumped.select(
-            "src", F.coalesce("_to", "dst").alias("dst"), (F.col("hops") + F.coalesce("_more", F.lit(0))).alias("hops")
-        ))
-    else:
-        raise RuntimeError("chains did not end; the edges contain a cycle")
-    targets = edges.select(F.col(dst).alias("src"))
-    return step.join(targets, "src", "left_anti")

@@ -270,11 +270,11 @@ def points_liability(members: DataFrame, activity: DataFrame) -> DataFrame:
     monthly = exact.groupBy(folded(F.col("loyalty_card")).alias("_k"), "activity_date").agg(
         F.min("loyalty_card").alias("loyalty_card"),
         F.sum("earned").alias("earned"), F.sum("redeemed").alias("redeemed"), F.sum("cost").alias("cost"),
-    ).drop("_k")
-    label = Window.partitionBy("loyalty_card")
+    )
+    label = Window.partitionBy("_k")
     upto = label.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
     priced = monthly.select(
-        "loyalty_card", "activity_date", "earned", "redeemed",
+        F.min("loyalty_card").over(label).alias("loyalty_card"), "activity_date", "earned", "redeemed",
         F.sum(F.col("earned") - F.col("redeemed")).over(upto).alias("outstanding"),
         F.sum("cost").over(label).alias("tier_cost"), F.sum("redeemed").over(label).alias("tier_redeemed"),
     )

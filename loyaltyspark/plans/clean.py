@@ -24,13 +24,14 @@ def _materialized(df: DataFrame) -> DataFrame:
 class CleanTables:
     """Raw exports of a landing folder and the clean tables derived from them.
 
-    Intermediates read by more than one step (typed member lines, the feed
-    folded per member-month, the clean members) are persisted, and filled when
-    first needed, so that the audit, the clean tables and the reports of one
-    job share a single computation.
+    Typed member lines and clean members are persisted, and filled when first
+    needed. The feed folded per member-month is persisted with ``share_feed``,
+    for jobs that read it several times. Other jobs leave it unstored, so that
+    Spark reads and sums only the columns that they use.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, share_feed: bool = False):
+        self.share_feed = share_feed
         self.spark = spark
         self.raw = LandingTables(spark, source_dir)
 
@@ -65,7 +66,8 @@ class CleanTables:
 
     @cached_property
     def feed_groups(self) -> DataFrame:
-        return _materialized(act.feed_groups(self.feed))
+        groups = act.feed_groups(self.feed)
+        return _materialized(groups) if self.share_feed else groups
 
     @cached_property
     def merged_months(self) -> DataFrame:

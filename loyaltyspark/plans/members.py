@@ -117,6 +117,9 @@ def impute_salaries(lines: DataFrame, direct_limit: int = 2_000_000) -> tuple[Da
         filled, med = fill_from_group_median(
             filled, "salary", group, MEDIAN_TYPE, source_col="salary_source", source_name=level, strategy=strategy
         )
+        if group:
+            # A group in which nobody has a salary is reported too, without a median.
+            med = lines.select(*group).dropna().distinct().join(med, group, "left")
         group_value = F.col(group[0]) if group else F.lit(None).cast("string")
         medians.append(med.select(F.lit(level).alias("level"), group_value.alias("group_value"),
                                   F.col("median").alias("median_salary")))

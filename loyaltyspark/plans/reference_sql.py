@@ -205,8 +205,10 @@ FROM member_text"""
 MEMBER_MONTH_DATES_SQL = _with(MEMBER_CTES) + """
 SELECT line_no, enrollment_date, cancelled0 AS cancellation_date FROM member_typed"""
 SALARY_MEDIANS_SQL = _with(MEMBER_CTES) + """
-SELECT 'education' AS level, education AS group_value, med AS median_salary FROM edu_median
-UNION ALL SELECT 'loyalty_card', loyalty_card, med FROM tier_median
+SELECT 'education' AS level, education AS group_value, med AS median_salary
+FROM (SELECT DISTINCT education FROM member_lines WHERE education IS NOT NULL) LEFT JOIN edu_median USING (education)
+UNION ALL SELECT 'loyalty_card', loyalty_card, med
+FROM (SELECT DISTINCT loyalty_card FROM member_lines WHERE loyalty_card IS NOT NULL) LEFT JOIN tier_median USING (loyalty_card)
 UNION ALL SELECT 'global', NULL, med FROM global_median"""
 IMPUTE_SALARY_SQL = _with(MEMBER_CTES) + """
 SELECT line_no, TRY_CAST(round_even(salary3, 2) AS DECIMAL(12,2)) AS salary, salary_source FROM imputed"""
