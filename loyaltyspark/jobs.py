@@ -20,31 +20,52 @@ from loyaltyspark.plans import publish as pub
 from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
-from loyaltyspark.sources.catalog import new_run_folder
+from loyaltyspark.sources.catalog import new_run_folder, work_root
+from loyaltyspark.sources.csv import load_clean_csv, write_clean_csv
 from loyaltyspark.sources.tables import LandingTables
 
 
 # Cleaning ---------------------------------------------------------------------------
 
 
-def clean_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One typed, repaired row per member."""
-    return CleanTables(spark, source_dir).members
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a run's folder and read it back."""
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def clean_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per member and month, for clean members only."""
-    return CleanTables(spark, source_dir).activity
+def clean_members(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One typed, repaired row per member. Writes them, and the defect counters
+    of the export, to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "clean-members", output_dir)
+    t = CleanTables(spark, source_dir)
+    _written(aud.in_order(aud.member_counters(t.member_lines)), folder, "audit")
+    return _written(t.members, folder, "members")
+
 
+def clean_activity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per member and month, for clean members only. Writes them, and the
+    defect counters of the feed, to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "clean-activity", output_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
+    _written(aud.in_order(aud.activity_counters(t.feed_groups, t.member_split)), folder, "audit")
+    return _written(t.activity, folder, "activity")
 
-def clean_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per valid calendar date with its period starts as parsed."""
-    return CleanTables(spark, source_dir).calendar
+
+def clean_calendar(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per valid calendar date with its period starts as parsed. Writes
+    them, and the counters of invalid dates, to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "clean-calendar", output_dir)
+    t = CleanTables(spark, source_dir)
+    _written(aud.in_order(aud.calendar_counters(t.calendar_lines)), folder, "audit")
+    return _written(t.calendar, folder, "calendar")
 
 
-def clean_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Distinct (table_name, field, description) rows of the data dictionary."""
-    return CleanTables(spark, source_dir).dictionary
+def clean_dictionary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Distinct (table_name, field, description) rows of the data dictionary, also
+    written to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "clean-dictionary", output_dir)
+    return _written(CleanTables(spark, source_dir).dictionary, folder, "dictionary")
 
 
 def clean_strings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,14 +127,18 @@ def find_orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return act.orphan_rows(t.raw.activity(), t.member_keys)
 
 
-def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The twenty defect counters; ``run_cleaning`` writes them as headed CSV."""
-    t = CleanTables(spark, source_dir)
-    return aud.cleaning_audit(
+def cleaning_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The twenty defect counters, also written as one headed CSV file in a new
+    folder under ``output_dir``."""
+    path = f"{new_run_folder(spark, 'audit', output_dir)}/cleaning_audit"
+    t = CleanTables(spark, source_dir, share_feed=True)
+    audit = aud.cleaning_audit(
         aud.member_counters(t.member_lines),
         aud.activity_counters(t.feed_groups, t.member_split),
         aud.calendar_counters(t.calendar_lines),
     )
+    write_clean_csv(audit, path, single_file=True)
+    return load_clean_csv(spark, path, "table_name string, `check` string, count bigint")
 
 
 # Reports ----------------------------------------------------------------------------
@@ -286,14 +311,20 @@ def _clean_four(t: CleanTables) -> dict[str, DataFrame]:
     return {"members": t.members, "activity": t.activity, "calendar": t.calendar, "dictionary": t.dictionary}
 
 
-def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL counts of every column the published schema requires."""
-    return val.check_not_null(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
+def check_not_null(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """NULL counts of every column the published schema requires. The rows that
+    lack a value go to ``violations`` in a new folder under ``output_dir``."""
+    tables = _clean_four(CleanTables(spark, source_dir, share_feed=True))
+    _written(val.not_null_violations(tables), new_run_folder(spark, "not-null", output_dir), "violations")
+    return val.check_not_null(tables)
 
 
-def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repeated primary key values of each clean table."""
-    return val.check_unique_keys(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
+def check_unique_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repeated primary key values of each clean table. Their rows go to
+    ``violations`` in a new folder under ``output_dir``."""
+    tables = _clean_four(CleanTables(spark, source_dir, share_feed=True))
+    _written(val.key_violations(tables), new_run_folder(spark, "unique-keys", output_dir), "violations")
+    return val.check_unique_keys(tables)
 
 
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,9 +344,14 @@ def check_text_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     return val.check_text_lengths(_clean_four(CleanTables(spark, source_dir, share_feed=True)))
 
 
-def validate_published_tables(spark: SparkSession, source_dir: str, mode: str = "report") -> DataFrame:
-    """Every declared constraint with its violation count; mode 'fail' raises."""
-    return val.validate_published_tables(_clean_four(CleanTables(spark, source_dir, share_feed=True)), mode)
+def validate_published_tables(
+    spark: SparkSession, source_dir: str, mode: str = "report", output_dir: str | None = None
+) -> DataFrame:
+    """Every declared constraint with its violation count; mode 'fail' raises. The
+    rows behind the counts go to ``violations`` in a new folder under ``output_dir``."""
+    tables = _clean_four(CleanTables(spark, source_dir, share_feed=True))
+    _written(val.violating_rows(tables), new_run_folder(spark, "validation", output_dir), "violations")
+    return val.validate_published_tables(tables, mode)
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -413,8 +449,10 @@ def _features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every member's churn probability from a model trained on a hashed 80%."""
-    return mdl.churn_model(_features(spark, source_dir))[0]
+    """Every member's probability of cancelling in the last months of activity, from
+    what was known before them; trained on a hashed 80% of the members at risk."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return mdl.churn_model(mdl.churn_features(t.members, t.activity))[0]
 
 
 def clv_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -451,9 +489,8 @@ def load_clean_tables(
 
 def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean all four exports, check integrity, write them and the audit as CSV;
-    returns the rows written per table."""
-    output_dir = new_run_folder(spark, "cleaning", output_dir)
-    return pub.run_cleaning(CleanTables(spark, source_dir, share_feed=True), output_dir)
+    returns the rows written per table. A rerun replaces the current outputs."""
+    return pub.run_cleaning(CleanTables(spark, source_dir, share_feed=True), output_dir or work_root(spark))
 
 
 def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -147,15 +147,16 @@ def fill_from_group_median(
     ``source_col`` is given, filled rows record ``source_name`` there.
 
     The medians are one row per group. When there are at most
-    ``max_lookup_rows`` of them they are fetched once and applied as a literal
-    lookup, so the fill is a narrow projection with no join; otherwise they are
-    joined back (broadcast when small enough, else a shuffle join).
+    ``max_lookup_rows`` of them for a single column, they are fetched once and
+    applied as a literal lookup, so the fill is a narrow projection with no join;
+    otherwise they are joined back (broadcast when small enough, else a shuffle
+    join). Both ways fill the same values.
     """
     medians = exact_medians(df, by, value, out="_median", **median_args)
     medians = medians.withColumn("_median", F.bround(F.col("_median"), _scale(median_type)).try_cast(median_type))
     rows = medians.limit(max_lookup_rows + 1).collect()
     target = df.schema[value].dataType
-    if len(rows) <= max_lookup_rows:
+    if not by or (len(by) == 1 and len(rows) <= max_lookup_rows):
         if by:
             pairs = [x for r in rows if r["_median"] is not None for x in (F.lit(r[by[0]]), F.lit(r["_median"]))]
             lookup = F.try_element_at(F.create_map(*pairs), F.col(by[0])) if pairs else F.lit(None)
@@ -164,12 +165,8 @@ def fill_from_group_median(
         spark = df.sparkSession
         medians = spark.createDataFrame(rows, medians.schema) if rows else medians
         filled = df.withColumn("_median", lookup.cast(target))
-    elif by:
-        filled = df.join(bounded_broadcast(medians), list(by), "left")
     else:
-        raise ValueError("a global median has a single row")
-    if len(by) > 1 and len(rows) <= max_lookup_rows:
-        raise ValueError("literal lookups support one grouping column")
+        filled = df.join(bounded_broadcast(medians), list(by), "left")
     was_null = F.col(value).isNull() & F.col("_median").isNotNull()
     if source_col:
         filled = filled.withColumn(source_col, F.when(was_null, F.lit(source_name)).otherwise(F.col(source_col)))

@@ -14,7 +14,7 @@ from loyaltyspark.functions.numbers import exact_ratio_sql
 from loyaltyspark.functions.text import folded
 from loyaltyspark.operators.joins import join_lookup
 from loyaltyspark.plans import schema
-from loyaltyspark.plans.reports import STATUS_SQL, fold_labels, mean_sql, percent_sql
+from loyaltyspark.plans.reports import STATUS_SQL, fold_labels, mean_sql, one_spelling, percent_sql
 
 
 def member_lifetime_summary(members: DataFrame, activity: DataFrame) -> DataFrame:
@@ -91,7 +91,9 @@ def enrollment_by_month_type(members: DataFrame) -> DataFrame:
         F.sum("enrolled").cast("bigint").alias("enrolled"),
         F.sum("cancelled").cast("bigint").alias("cancelled"),
     )
-    return out.select(F.col("enrollment_date").alias("enrollment_month"), "enrollment_type", "enrolled", "cancelled")
+    return one_spelling(out, "enrollment_type", "_k").select(
+        F.col("enrollment_date").alias("enrollment_month"), "enrollment_type", "enrolled", "cancelled"
+    )
 
 
 def churn_by_enrollment_type(members: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loyaltyspark.functions.numbers import round_half_even
 from loyaltyspark.operators.cleaning import all_present
 from loyaltyspark.operators.dedup import keep_first
+from loyaltyspark.operators.joins import join_lookup
 from loyaltyspark.operators.parsing import (
     as_decimal,
     as_month_start,
@@ -127,6 +128,20 @@ def impute_salaries(lines: DataFrame, direct_limit: int = 2_000_000) -> tuple[Da
     return filled, out
 
 
+def fill_salaries(lines: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill NULL salaries from the medians that :func:`impute_salaries` reports."""
+    for by, level in IMPUTE_LEVELS:
+        known = medians.where((F.col("level") == level) & F.col("median_salary").isNotNull())
+        if by:
+            group = known.select(F.col("group_value").alias(by), F.col("median_salary").alias("_median"))
+            lines = join_lookup(lines, group, by)
+        else:
+            overall = known.select("median_salary").first()
+            lines = lines.withColumn("_median", F.lit(overall[0] if overall else None).cast(MEDIAN_TYPE))
+        lines = lines.withColumn("salary", F.coalesce("salary", "_median")).drop("_median")
+    return lines
+
+
 def valid_first_lines(lines: DataFrame) -> DataFrame:
     """The first line (smallest line_no) per key among lines with every required field."""
     return keep_first(lines.where(all_present(schema.MEMBER_REQUIRED)), ["loyalty_number"], "line_no")

@@ -9,6 +9,8 @@ and partitionings.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -24,10 +26,33 @@ ACTIVITY_FEATURES = (
     "months_reported", "flying_months", "total_flights", "total_distance", "points_earned", "points_redeemed",
 )
 HOLDOUT_BUCKETS = 5
+#: Months at the end of the activity in which cancellations are predicted.
+CHURN_MONTHS = 6
+
+
+def churn_features(members: DataFrame, activity: DataFrame, months: int = CHURN_MONTHS) -> DataFrame:
+    """Features for predicting who cancels within the last ``months`` of activity.
+
+    Only activity before that period counts, so that nothing gives the answer
+    away. ``churned`` says whether a member cancelled in or after the period,
+    and ``at_risk`` whether they had enrolled and not yet cancelled when it
+    began. Only members at risk are trained on; every member gets a row.
+    """
+    start = activity.agg(F.add_months(F.max("activity_date"), 1 - months)).first()[0]
+    begins = F.lit(start) if start is not None else F.current_date()
+    cancelled, enrolled = F.col("cancellation_date"), F.col("enrollment_date")
+    labels = members.select(
+        "loyalty_number",
+        F.coalesce(cancelled >= begins, F.lit(False)).alias("churned"),
+        ((enrolled < begins) & (cancelled.isNull() | (cancelled >= begins))).alias("at_risk"),
+    )
+    features = member_features(members, activity.where(F.col("activity_date") < begins), start).drop("churned")
+    return features.join(labels, "loyalty_number").withColumn("in_training", F.col("in_training") & F.col("at_risk"))
 
 
-def member_features(members: DataFrame, activity: DataFrame) -> DataFrame:
-    """One row per member: profile, tenure in months and activity totals."""
+def member_features(members: DataFrame, activity: DataFrame, as_of: date | None = None) -> DataFrame:
+    """One row per member: profile, activity totals, and tenure in months at
+    ``as_of`` (the last month of activity unless given)."""
     per = activity.groupBy("loyalty_number").agg(
         F.count(F.lit(1)).alias("months_reported"),
         F.count_if(F.col("total_flights") > 0).alias("flying_months"),
@@ -36,7 +61,7 @@ def member_features(members: DataFrame, activity: DataFrame) -> DataFrame:
         F.sum("points_accumulated").alias("points_earned"),
         F.sum("points_redeemed").alias("points_redeemed"),
     )
-    horizon = activity.agg(F.max("activity_date")).first()[0]
+    horizon = as_of or activity.agg(F.max("activity_date")).first()[0]
     base = members.select(
         "loyalty_number", "salary", "clv", "enrollment_date", "cancellation_date",
         *[F.lower(F.col(c)).alias(c) for c in CATEGORICAL],
@@ -67,8 +92,8 @@ def _encoders(numeric: list[str]):
 
 
 def churn_model(features: DataFrame) -> tuple[DataFrame, float]:
-    """Logistic regression of cancellation; returns every member's score and the
-    held-out area under the ROC curve."""
+    """Logistic regression of cancellation on :func:`churn_features`; returns every
+    member's score and the area under the ROC curve for held-out members at risk."""
     numeric = ["salary", "clv", "tenure_months", *ACTIVITY_FEATURES]
     data = features.withColumn("label", F.col("churned").cast("double"))
     model = Pipeline(stages=_encoders(numeric) + [
@@ -76,10 +101,10 @@ def churn_model(features: DataFrame) -> tuple[DataFrame, float]:
     ]).fit(data.where("in_training"))
     scored = model.transform(data)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        scored.where(~F.col("in_training"))
+        scored.where(F.col("at_risk") & ~F.col("in_training"))
     )
     out = scored.select(
-        "loyalty_number", "churned",
+        "loyalty_number", "churned", "at_risk",
         vector_to_array("probability").getItem(1).alias("churn_probability"),
         (F.col("prediction") == 1.0).alias("predicted_churn"),
         "in_training",

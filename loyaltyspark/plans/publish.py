@@ -13,10 +13,11 @@ from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import schema
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
-from loyaltyspark.sources.catalog import publish_tables
+from loyaltyspark.sources.catalog import current_version, new_run_folder, publish_tables, record_version
 from loyaltyspark.sources.csv import load_clean_csv, read_csv_text, write_clean_csv
 
 LOAD_ORDER = ("members", "calendar", "activity", "dictionary")
+CLEANING_RUNS = "cleaning-runs"
 
 
 class IntegrityError(Exception):
@@ -60,11 +61,18 @@ def load_clean_tables(
     return summary, val.validate_published_tables(loaded)
 
 
+def current_cleaning(spark: SparkSession, output_dir: str) -> str:
+    """The folder of the newest complete :func:`run_cleaning` under ``output_dir``."""
+    return current_version(spark, os.path.join(output_dir, CLEANING_RUNS))[1]
+
+
 def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
     """Clean all four inputs, check integrity, then write the four clean tables
-    and the 20-row audit as headed CSV under ``output_dir`` (a new folder;
-    a rerun writes a new one, which supersedes the earlier run).
-    Returns (table_name, row_count) of the rows written."""
+    and the 20-row audit as headed CSV in a new folder under ``output_dir``.
+
+    Once everything is written, that folder replaces the one of an earlier run
+    as the current output, which :func:`current_cleaning` finds. Returns
+    (table_name, row_count) of the rows written."""
     outputs = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in clean_outputs(t).items()}
     orphans = outputs["activity"].join(outputs["members"].select("loyalty_number"), "loyalty_number", "left_anti")
     if orphans.limit(1).count() > 0:
@@ -74,11 +82,15 @@ def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
         aud.activity_counters(t.feed_groups, t.member_split),
         aud.calendar_counters(t.calendar_lines),
     )
+    folder = new_run_folder(t.spark, "cleaning", output_dir)
     written = []
     for name in schema.CLEAN_TABLES:
-        write_clean_csv(outputs[name], os.path.join(output_dir, name))
+        write_clean_csv(outputs[name], os.path.join(folder, name))
         written.append((name, outputs[name].count()))
-    write_clean_csv(audit, os.path.join(output_dir, "cleaning_audit"), single_file=True)
+    write_clean_csv(audit, os.path.join(folder, "cleaning_audit"), single_file=True)
+    record_version(t.spark, os.path.join(output_dir, CLEANING_RUNS), folder)
+    for df in outputs.values():
+        df.unpersist()
     return t.spark.createDataFrame(written, "table_name string, row_count bigint")
 
 

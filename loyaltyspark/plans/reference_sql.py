@@ -66,6 +66,11 @@ def _ratio(num: str, den: str, factor: int = 1, scale: int = 2) -> str:
     return f"(CASE WHEN {d} <> 0 THEN CAST(CAST({signed} AS DECIMAL(38,0)) * {1 / unit} AS DECIMAL(38,{scale})) END)"
 
 
+def _spelling(column: str) -> str:
+    """The smallest spelling of a folded value over all groups."""
+    return f"min(min({column})) OVER (PARTITION BY {_fold(column)})"
+
+
 def _fold(c: str) -> str:
     return f"lower(strip_accents({c}))"
 
@@ -258,7 +263,7 @@ FROM members GROUP BY {_fold("loyalty_card")}
 ORDER BY avg_clv DESC NULLS LAST, loyalty_card"""
 
 MEMBER_DISTRIBUTION_SQL = _with(MEMBER_CTES) + f"""
-SELECT min(province) AS province, min(gender) AS gender, count(*) AS member_count,
+SELECT {_spelling("province")} AS province, {_spelling("gender")} AS gender, count(*) AS member_count,
        CAST({_ratio("sum(clv)", "count(clv)")} AS DECIMAL(14,2)) AS avg_clv
 FROM members GROUP BY {_fold("province")}, {_fold("gender")}
 ORDER BY member_count DESC, province, gender"""
@@ -313,7 +318,7 @@ GROUP BY m.loyalty_number, m.city, m.province, m.loyalty_card, m.clv
 ORDER BY total_distance DESC NULLS LAST, m.loyalty_number LIMIT 10"""
 
 TIER_MONTHLY_TREND_SQL = _MA + f"""
-SELECT min(m.loyalty_card) AS loyalty_card, a.activity_date AS activity_month,
+SELECT {_spelling("m.loyalty_card")} AS loyalty_card, a.activity_date AS activity_month,
        CAST(sum(a.total_flights) AS BIGINT) AS total_flights, CAST(sum(a.distance) AS BIGINT) AS total_distance,
        count(DISTINCT CASE WHEN a.total_flights > 0 THEN a.loyalty_number END) AS flying_members
 FROM activity a JOIN members m USING (loyalty_number)
@@ -364,12 +369,12 @@ SELECT activity_date AS activity_month, count(DISTINCT loyalty_number) AS report
 FROM activity GROUP BY activity_date"""
 
 ENROLLMENT_BY_MONTH_TYPE_SQL = _with(MEMBER_CTES) + f"""
-SELECT enrollment_date AS enrollment_month, min(enrollment_type) AS enrollment_type, count(*) AS enrolled,
+SELECT enrollment_date AS enrollment_month, {_spelling("enrollment_type")} AS enrollment_type, count(*) AS enrolled,
        count(cancellation_date) AS cancelled
 FROM members GROUP BY enrollment_date, {_fold("enrollment_type")}"""
 
 CHURN_BY_ENROLLMENT_TYPE_SQL = _with(MEMBER_CTES) + f"""
-SELECT min(enrollment_type) AS enrollment_type, min(loyalty_card) AS loyalty_card, count(*) AS members,
+SELECT {_spelling("enrollment_type")} AS enrollment_type, {_spelling("loyalty_card")} AS loyalty_card, count(*) AS members,
        count(cancellation_date) AS cancelled,
        CAST({_ratio("count(cancellation_date)", "count(*)", factor=100)} AS DECIMAL(10,2)) AS churn_rate_pct,
        CAST({_ratio("sum(clv)", "count(clv)")} AS DECIMAL(14,2)) AS avg_clv

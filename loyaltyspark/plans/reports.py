@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyaltyspark.functions.numbers import exact_ratio_sql
@@ -41,8 +41,8 @@ def fold_labels(
 ) -> DataFrame:
     """Merge rows whose labels are equal ignoring case and accents.
 
-    Each label becomes the smallest spelling of its group in code-point order;
-    ``sums`` add up, ``mins`` and ``maxs`` combine.
+    Each label becomes the smallest spelling of its value in code-point order,
+    the same in every row; ``sums`` add up, ``mins`` and ``maxs`` combine.
     """
     keys = [folded(F.col(c)).alias(f"_k{i}") for i, c in enumerate(labels)]
     aggs: list[Column] = [F.min(c).alias(c) for c in labels]
@@ -50,9 +50,20 @@ def fold_labels(
     aggs += [F.min(c).alias(c) for c in mins]
     aggs += [F.max(c).alias(c) for c in maxs]
     out = df.groupBy(*keys).agg(*aggs)
+    if len(labels) > 1:
+        for i, c in enumerate(labels):
+            out = one_spelling(out, c, f"_k{i}")
     return out.drop(*[f"_k{i}" for i in range(len(labels))])
 
 
+def one_spelling(groups: DataFrame, label: str, key: str) -> DataFrame:
+    """Give groups with an equal folded ``key`` the smallest ``label`` among them.
+
+    The groups are a report's rows, already aggregated.
+    """
+    return groups.withColumn(label, F.min(label).over(Window.partitionBy(key)))
+
+
 def activity_per_member(activity: DataFrame) -> DataFrame:
     """Per member: sums and non-NULL counts of every measure, and month rows."""
     aggs = [F.count(F.lit(1)).alias("rows")]
@@ -221,7 +232,7 @@ def tier_monthly_trend(members: DataFrame, activity: DataFrame) -> DataFrame:
         F.sum("total_distance").cast("bigint").alias("total_distance"),
         F.sum("flying_members").cast("bigint").alias("flying_members"),
     )
-    return out.select(
+    return one_spelling(out, "loyalty_card", "_k").select(
         "loyalty_card", F.col("activity_date").alias("activity_month"), "total_flights", "total_distance",
         "flying_members",
     ).orderBy("loyalty_card", "activity_month")

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -32,13 +33,29 @@ def new_run_folder(spark: SparkSession, purpose: str, parent: str | None = None)
     """A new folder name for one run's outputs, under ``parent`` or the work root.
 
     Jobs only ever write below such a folder, so a rerun never deletes or
-    overwrites an earlier run's files: the newest run folder is the current
-    output.
+    overwrites an earlier run's files. :func:`record_version` marks the folder
+    that holds the current output.
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return os.path.join(parent or work_root(spark), f"{purpose}-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
+def record_version(spark: SparkSession, log: str, folder: str, position: int | None = None) -> None:
+    """Make ``folder`` the current version in ``log``, once all of it is written.
+
+    The log only grows by one row a version, so readers see the earlier version
+    until then. ``position`` orders the versions; it is the time unless given.
+    """
+    row = [(position if position is not None else time.time_ns(), folder)]
+    spark.createDataFrame(row, "position bigint, folder string").coalesce(1).write.mode("append").parquet(log)
+
+
+def current_version(spark: SparkSession, log: str) -> tuple[int, str]:
+    """Position and folder of the newest version in ``log``."""
+    newest = spark.read.schema("position bigint, folder string").parquet(log).agg(F.max(F.struct("position", "folder"))).first()[0]
+    return newest["position"], newest["folder"]
+
+
 def publish_tables(
     spark: SparkSession,
     tables: Sequence[tuple[str, DataFrame]],

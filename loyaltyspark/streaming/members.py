@@ -1,12 +1,14 @@
 """Continuous loading of the members export with Structured Streaming.
 
-Lines arrive in line order. Each micro-batch appends its lines to a log
-(``lines/batch=<id>``, rewritten as a whole when a batch is replayed) and then
-writes a new version of the members table (``members/batch=<id>``) built from
-every line read so far; readers take the newest version. A key keeps its first
-valid line, so later lines never replace it, while salary medians, and hence
-imputed salaries, follow all lines read so far. Once the whole export has
-been read the table equals the batch cleaning result.
+Lines arrive in line order. Each micro-batch inserts the members that it is the
+first to bring a valid line for (``members/batch=<id>``); later lines never
+replace them. It also keeps every line's salary with the labels that decide how
+missing salaries are filled (``salaries/batch=<id>``). The work of a batch
+follows its own lines and one look at the keys already present.
+
+Medians move with every line, so they are applied when the table is read. Once
+the whole export has been read, the table equals the batch cleaning result. A
+batch replayed after a failure rewrites only its own folders, from the same lines.
 """
 
 from __future__ import annotations
@@ -19,41 +21,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loyaltyspark.plans import members as mem
 
-LINES = "lines"
+SALARIES = "salaries"
 TABLE = "members"
-
-
-def _lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(output_dir, LINES))
+FILLED_BY = ("education", "loyalty_card")
 
 
 def members_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The members table as of the last completed batch (its newest version)."""
-    versions = spark.read.parquet(os.path.join(output_dir, TABLE))
-    latest = versions.agg(F.max("batch").alias("batch"))
-    return versions.join(F.broadcast(latest), "batch", "left_semi").drop("batch")
+    """The members loaded so far, missing salaries filled from every line read."""
+    salaries = spark.read.parquet(os.path.join(output_dir, SALARIES)).drop("batch")
+    _, medians = mem.impute_salaries(salaries)
+    members = spark.read.parquet(os.path.join(output_dir, TABLE)).drop("batch")
+    return mem.finish_members(mem.fill_salaries(members, medians))
 
 
-def _rebuild(spark: SparkSession, output_dir: str, batch_id: int) -> None:
-    lines = _lines(spark, output_dir).drop("batch")
-    filled, _ = mem.impute_salaries(mem.typed_lines(lines))
-    table = mem.finish_members(mem.valid_first_lines(filled))
-    # A replayed batch rewrites only its own version folder.
-    table.write.mode("overwrite").parquet(os.path.join(output_dir, TABLE, f"batch={batch_id}"))
+def _load(lines: DataFrame, output_dir: str, batch_id: int, mode: str) -> None:
+    table = os.path.join(output_dir, TABLE)
+    typed = mem.typed_lines(lines).persist()
+    typed.select("salary", *FILLED_BY).write.mode(mode).parquet(os.path.join(output_dir, SALARIES, f"batch={batch_id}"))
+    new = mem.valid_first_lines(typed)
+    if batch_id >= 0:
+        present = lines.sparkSession.read.parquet(table).where(F.col("batch") < batch_id).select("loyalty_number")
+        new = new.join(present, "loyalty_number", "left_anti")
+    new.write.mode(mode).parquet(os.path.join(table, f"batch={batch_id}"))
+    typed.unpersist()
 
 
 def start_member_load(lines: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Start loading a streaming DataFrame of raw member lines into ``output_dir``
     (consumes what is available, then stops)."""
-    spark = lines.sparkSession
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(output_dir, LINES, f"batch={batch_id}")
-        )
-        _rebuild(spark, output_dir, batch_id)
-
+    # An empty table to begin with; a restart leaves it as it is.
+    _load(lines.sparkSession.createDataFrame([], lines.schema), output_dir, -1, "ignore")
     return (
-        lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True).start()
+        lines.writeStream.foreachBatch(lambda batch, batch_id: _load(batch, output_dir, batch_id, "overwrite"))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     )

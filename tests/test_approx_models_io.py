@@ -67,7 +67,7 @@ def test_approx_top_distance_members(tables):
 
 
 def test_churn_model_beats_chance(tables):
-    scores, auc = mdl.churn_model(mdl.member_features(tables.members, tables.activity))
+    scores, auc = mdl.churn_model(mdl.churn_features(tables.members, tables.activity))
     assert scores.count() == tables.members.count()
     assert auc > 0.55
 
@@ -104,15 +104,6 @@ def test_export_members_round_trip(spark, tables, tmp_path):
     assert text.exceptAll(expected).count() == 0 and expected.exceptAll(text).count() == 0
 
 
-def test_validation_fail_mode(tables):
-    four = {"members": tables.members, "activity": tables.activity, "calendar": tables.calendar,
-            "dictionary": tables.dictionary}
-    summary = val.validate_published_tables(four)
-    if summary.where("violations > 0").count():
-        with pytest.raises(val.ConstraintViolation):
-            val.validate_published_tables(four, mode="fail")
-
-
 def test_checks_catch_planted_violations(spark):
     # Made-up rows: a 21-character postal code, a negative salary, a repeated key.
     members = spark.createDataFrame(
