@@ -12,7 +12,9 @@ from loyaltyspark.plans import activity as act
 from loyaltyspark.plans import analysis as ana
 from loyaltyspark.plans import approx as apx
 from loyaltyspark.plans import audit as aud
+from loyaltyspark.plans import deliveries as dlv
 from loyaltyspark.plans import members as mem
+from loyaltyspark.plans import membership as msp
 from loyaltyspark.plans import reference_tables as ref
 from loyaltyspark.plans import maintenance as mnt
 from loyaltyspark.plans import models as mdl
@@ -304,6 +306,59 @@ def member_tenure_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return ana.member_tenure_value(t.members, t.activity)
 
 
+def membership_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening members, sign-ups, cancellations and closing members per month and enrolment type."""
+    return msp.membership_balance(CleanTables(spark, source_dir).members)
+
+
+def membership_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of members still enrolled, by months of membership and tier."""
+    return msp.membership_survival(CleanTables(spark, source_dir).members)
+
+
+def campaign_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which groups of members the promotion attracted more than standard enrolment did."""
+    return msp.campaign_adoption(CleanTables(spark, source_dir).members)
+
+
+def campaign_recruit_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How members of each enrolment type fly, by months since enrolment."""
+    t = CleanTables(spark, source_dir)
+    return msp.campaign_recruit_activity(t.members, t.activity)
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity by month, tier and province with all subtotals."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return msp.dashboard_cube(t.members, t.activity)
+
+
+def churn_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each member at each month, and whether they cancelled within three months."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return msp.churn_snapshots(t.members, t.activity)
+
+
+def seasonal_distance_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance per calendar month relative to each member's yearly average."""
+    return msp.seasonal_distance_index(CleanTables(spark, source_dir).activity)
+
+
+def activity_month_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which activity months each feed file carries, with rows and lateness."""
+    return dlv.activity_month_coverage(CleanTables(spark, source_dir).feed)
+
+
+def repair_double_loads(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Member-months that double loading touched. Writes the activity table with
+    each delivered line counted once to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "repaired-activity", output_dir)
+    t = CleanTables(spark, source_dir)
+    loads = _written(dlv.member_month_loads(t.feed, t.member_keys), folder, "loads")
+    _written(dlv.repaired_activity(loads), folder, "activity")
+    return dlv.double_loaded_months(loads)
+
+
 # Validation -------------------------------------------------------------------------
 
 
@@ -333,6 +388,15 @@ def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return val.check_rules(t.members, t.activity)
 
 
+def check_documented_values(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Members per value of the coded fields. Those with undocumented values go to
+    ``violations`` in a new folder under ``output_dir``."""
+    members = CleanTables(spark, source_dir).members
+    undocumented = msp.coded_values(members).where("NOT documented").drop("documented")
+    _written(undocumented, new_run_folder(spark, "documented-values", output_dir), "violations")
+    return msp.check_documented_values(members)
+
+
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity keys without a clean member."""
     t = CleanTables(spark, source_dir, share_feed=True)
@@ -497,3 +561,12 @@ def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: s
     """Clean once, write the eight exploratory reports as tables; returns rows per report."""
     output_dir = new_run_folder(spark, "reports", output_dir)
     return pub.exploratory_report_suite(CleanTables(spark, source_dir, share_feed=True), output_dir)
+
+
+def publish_caseless_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, database: str = "loyalty_caseless"
+) -> DataFrame:
+    """Publish the clean tables so that plain SQL on them ignores case and accents;
+    returns the distinct values of each text column, exactly and as published."""
+    tables = _clean_four(CleanTables(spark, source_dir, share_feed=True))
+    return pub.publish_caseless_tables(spark, tables, database, new_run_folder(spark, "caseless", output_dir))

@@ -240,8 +240,9 @@ def late_arrivals_by_month(feed: DataFrame, late_after_days: int = 14) -> DataFr
 
 
 def redelivered_feed_rows(raw_feed: DataFrame) -> DataFrame:
-    """Files holding rows that occur more than once (equal in every column)."""
-    per_row = raw_feed.groupBy(*raw_feed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Files holding rows that occur more than once. Rows with equal file and line
+    number are copies, so only those columns are compared."""
+    per_row = raw_feed.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"), F.max("received_at").alias("received_at"))
     per_file = per_row.groupBy("source_file").agg(
         F.sum("_copies").cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

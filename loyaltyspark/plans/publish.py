@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyaltyspark.functions.text import folded
 from loyaltyspark.plans import audit as aud
 from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import schema
@@ -119,3 +121,23 @@ def exploratory_report_suite(t: CleanTables, output_dir: str) -> DataFrame:
     return t.spark.createDataFrame(written, "report_name string, row_count bigint").select(
         "report_name", F.col("row_count").cast("bigint")
     )
+
+
+def publish_caseless_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str) -> DataFrame:
+    """Publish ``tables`` with text columns that compare ignoring case and accents.
+
+    The collation belongs to the published columns, so a user's SQL needs nothing
+    added; stored text stays as it is. Returns, for each text column, its distinct
+    values compared exactly and as plain SQL on the table counts them.
+    """
+    texts = {name: [c for c, kind in df.dtypes if kind == "string"] for name, df in tables.items()}
+    published = [(name, tables[name].withColumns({c: folded(F.col(c)) for c in texts[name]})) for name in schema.CLEAN_TABLES]
+    publish_tables(spark, published, database, location)
+    counts = []
+    for name in (n for n in schema.CLEAN_TABLES if texts[n]):
+        distinct = ", ".join(f"count(DISTINCT {c} COLLATE UTF8_BINARY) AS exact_{c}, count(DISTINCT {c}) AS published_{c}" for c in texts[name])
+        rows = ", ".join(f"'{c}', exact_{c}, published_{c}" for c in texts[name])
+        counts.append(spark.sql(
+            f"SELECT '{name}' AS table_name, row_count, stack({len(texts[name])}, {rows}) AS (column_name, exact_values, published_values) "
+            f"FROM (SELECT count(*) AS row_count, {distinct} FROM `{database}`.`{name}`)"))
+    return reduce(DataFrame.unionByName, counts).select("table_name", "column_name", "row_count", "exact_values", "published_values")

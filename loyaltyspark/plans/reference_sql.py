@@ -589,6 +589,115 @@ SELECT CAST(loyalty_number AS VARCHAR) AS loyalty_number,
               "loyalty_card", "clv", "enrollment_type", "enrollment_date", "cancellation_date")
 ) + "\nFROM members"
 
+def _labels(column: str) -> str:
+    """A lookup from each folded value to its smallest spelling among all clean members."""
+    return f"(SELECT {_fold(column)} AS k, min({column}) AS label FROM members GROUP BY 1)"
+
+
+MEMBERSHIP_BALANCE_SQL = _with(MEMBER_CTES) + f"""
+, typed AS (SELECT m.*, t.label FROM members m JOIN {_labels("enrollment_type")} t ON t.k = {_fold("m.enrollment_type")})
+, months AS (SELECT enrollment_date AS month FROM members UNION SELECT cancellation_date FROM members WHERE cancellation_date IS NOT NULL)
+SELECT month, label AS enrollment_type,
+       count(*) FILTER (WHERE enrollment_date < month AND (cancellation_date IS NULL OR cancellation_date >= month)) AS opening_members,
+       count(*) FILTER (WHERE enrollment_date = month) AS enrolled,
+       count(*) FILTER (WHERE cancellation_date = month) AS cancelled,
+       count(*) FILTER (WHERE enrollment_date <= month AND (cancellation_date IS NULL OR cancellation_date > month)) AS closing_members
+FROM months, typed GROUP BY month, label"""
+
+MEMBERSHIP_SURVIVAL_SQL = _with(MEMBER_CTES) + f"""
+, last AS (SELECT greatest(max(enrollment_date), max(cancellation_date)) AS d FROM members)
+, lasting AS (
+    SELECT {_fold("loyalty_card")} AS k, cancellation_date IS NOT NULL AS gone,
+           CAST(date_diff('month', enrollment_date, coalesce(cancellation_date, last.d)) AS INT) AS months
+    FROM members, last)
+, steps AS (
+    SELECT c.k, c.months, (SELECT count(*) FROM lasting r WHERE r.k = c.k AND r.months >= c.months) AS at_risk, count(*) AS cancelled
+    FROM lasting c WHERE c.gone GROUP BY c.k, c.months)
+SELECT t.label AS loyalty_card, months AS membership_months, at_risk, cancelled,
+       product(1 - cancelled / at_risk) OVER (PARTITION BY steps.k ORDER BY months) AS survival
+FROM steps JOIN {_labels("loyalty_card")} t USING (k)"""
+
+CAMPAIGN_ADOPTION_SQL = _with(MEMBER_CTES) + "\n" + "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS attribute, min({c}) AS value,
+       count(*) FILTER (WHERE lower(enrollment_type) = '2018 promotion') AS promotion_members,
+       count(*) FILTER (WHERE lower(enrollment_type) = 'standard') AS standard_members,
+       CAST({_ratio("count(*) FILTER (WHERE lower(enrollment_type) = '2018 promotion')",
+                    "(SELECT count(*) FROM members WHERE lower(enrollment_type) = '2018 promotion')", factor=100)} AS DECIMAL(10,2)) AS promotion_share_pct,
+       CAST({_ratio("count(*) FILTER (WHERE lower(enrollment_type) = 'standard')",
+                    "(SELECT count(*) FROM members WHERE lower(enrollment_type) = 'standard')", factor=100)} AS DECIMAL(10,2)) AS standard_share_pct
+FROM members GROUP BY {_fold(c)}""" for c in ("province", "gender", "education", "marital_status", "loyalty_card"))
+
+CAMPAIGN_RECRUIT_ACTIVITY_SQL = _MA + f"""
+SELECT t.label AS enrollment_type, CAST(date_diff('month', m.enrollment_date, a.activity_date) AS INT) AS months_since_enrollment,
+       count(DISTINCT a.loyalty_number) AS reported_members,
+       count(DISTINCT a.loyalty_number) FILTER (WHERE a.total_flights > 0) AS flying_members,
+       CAST({_ratio("sum(a.total_flights)", "count(a.total_flights)")} AS DECIMAL(24,2)) AS avg_flights,
+       CAST({_ratio("sum(a.distance)", "count(a.distance)")} AS DECIMAL(24,2)) AS avg_distance
+FROM activity a JOIN members m USING (loyalty_number) JOIN {_labels("enrollment_type")} t ON t.k = {_fold("m.enrollment_type")}
+GROUP BY 1, 2"""
+
+DASHBOARD_CUBE_SQL = _MA + f"""
+SELECT a.activity_date AS activity_month, t.label AS loyalty_card, p.label AS province,
+       count(DISTINCT CASE WHEN a.total_flights > 0 THEN a.loyalty_number END) AS active_members,
+       CAST(sum(a.total_flights) AS BIGINT) AS total_flights, CAST(sum(a.distance) AS BIGINT) AS total_distance,
+       CAST(sum(a.points_accumulated) AS DECIMAL(38,2)) AS points_earned, CAST(sum(a.points_redeemed) AS BIGINT) AS points_redeemed
+FROM activity a JOIN members m USING (loyalty_number)
+JOIN {_labels("loyalty_card")} t ON t.k = {_fold("m.loyalty_card")} JOIN {_labels("province")} p ON p.k = {_fold("m.province")}
+GROUP BY CUBE (a.activity_date, t.label, p.label)"""
+
+CHURN_SNAPSHOTS_SQL = _MA + """
+, months AS (SELECT DISTINCT activity_date AS month FROM activity)
+, shots AS (
+    SELECT loyalty_number, month, enrollment_date, cancellation_date FROM members, months
+    WHERE month >= enrollment_date AND (cancellation_date IS NULL OR month < cancellation_date))
+SELECT s.loyalty_number, s.month AS snapshot_month, CAST(date_diff('month', s.enrollment_date, s.month) AS INT) AS tenure_months,
+       CAST(coalesce(sum(a.total_flights) FILTER (WHERE date_diff('month', a.activity_date, s.month) < 3), 0) AS BIGINT) AS flights_3m,
+       CAST(coalesce(sum(a.total_flights) FILTER (WHERE date_diff('month', a.activity_date, s.month) < 12), 0) AS BIGINT) AS flights_12m,
+       CAST(coalesce(sum(a.distance) FILTER (WHERE date_diff('month', a.activity_date, s.month) < 12), 0) AS BIGINT) AS distance_12m,
+       CAST(min(date_diff('month', a.activity_date, s.month)) FILTER (WHERE a.total_flights > 0) AS INT) AS months_since_flight,
+       CASE WHEN date_diff('month', s.month, (SELECT max(month) FROM months)) >= 3
+            THEN coalesce(date_diff('month', s.month, s.cancellation_date) <= 3, false) END AS cancels_within_3m
+FROM shots s LEFT JOIN activity a ON a.loyalty_number = s.loyalty_number AND a.activity_date <= s.month
+GROUP BY s.loyalty_number, s.month, s.enrollment_date, s.cancellation_date"""
+
+SEASONAL_DISTANCE_INDEX_SQL = _MA + """
+, usual AS (SELECT loyalty_number, year(activity_date) AS y, avg(distance) AS mean FROM activity GROUP BY 1, 2)
+SELECT CAST(month(a.activity_date) AS INT) AS calendar_month, count(*) AS member_months, avg(a.distance / u.mean) AS seasonal_index
+FROM activity a JOIN usual u ON u.loyalty_number = a.loyalty_number AND u.y = year(a.activity_date)
+WHERE a.distance IS NOT NULL AND u.mean > 0 GROUP BY 1"""
+
+ACTIVITY_MONTH_COVERAGE_SQL = _MA + """
+SELECT f.source_file, f.activity_date AS activity_month, count(*) AS rows, count(DISTINCT f.line_no) AS lines,
+       (SELECT count(DISTINCT g.source_file) FROM feed g WHERE g.activity_date IS NOT DISTINCT FROM f.activity_date) AS month_files,
+       max(f.received_at) AS last_received_at,
+       CAST(date_diff('day', f.activity_date + INTERVAL 1 MONTH, CAST(timezone('UTC', max(f.received_at)) AS DATE)) AS INT) AS lateness_days
+FROM feed f GROUP BY f.source_file, f.activity_date"""
+
+REPAIR_DOUBLE_LOADS_SQL = _MA + """
+, lines AS (
+    SELECT loyalty_number, activity_date, source_file, line_no, count(*) - 1 AS surplus, any_value(total_flights) AS flights,
+           any_value(distance) AS distance, any_value(points_accumulated) AS points
+    FROM feed GROUP BY ALL)
+SELECT l.loyalty_number, l.activity_date, CAST(sum(surplus) AS BIGINT) AS surplus_rows,
+       any_value(a.total_flights) AS loaded_flights, CAST(round_even(sum(l.flights), 0) AS BIGINT) AS repaired_flights,
+       any_value(a.distance) AS loaded_distance, CAST(round_even(sum(l.distance), 0) AS BIGINT) AS repaired_distance,
+       any_value(a.points_accumulated) AS loaded_points, CAST(round_even(sum(l.points), 2) AS DECIMAL(18,2)) AS repaired_points
+FROM lines l JOIN activity a USING (loyalty_number, activity_date)
+GROUP BY l.loyalty_number, l.activity_date HAVING sum(surplus) > 0"""
+
+CHECK_DOCUMENTED_VALUES_SQL = _with(MEMBER_CTES) + """
+, listed(column_name, value) AS (VALUES
+    ('education', 'High school or lower'), ('education', 'College'), ('education', 'Bachelor'), ('education', 'Master'),
+    ('education', 'Doctor'), ('marital_status', 'Single'), ('marital_status', 'Married'), ('marital_status', 'Divorced'),
+    ('loyalty_card', 'Star'), ('loyalty_card', 'Nova'), ('loyalty_card', 'Aurora'),
+    ('enrollment_type', 'Standard'), ('enrollment_type', '2018 Promotion'))
+, found AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {_fold(c)} AS k, min({c}) AS value, count(*) AS n FROM members GROUP BY 2"
+    for c in ("education", "marital_status", "loyalty_card", "enrollment_type")) + f""")
+SELECT coalesce(l.column_name, f.column_name) AS column_name, coalesce(l.value, f.value) AS value,
+       l.value IS NOT NULL AS documented, coalesce(f.n, 0) AS member_count
+FROM listed l FULL JOIN found f ON f.column_name = l.column_name AND f.k = {_fold("l.value")}"""
+
 QUERIES = {
     "clean_members": CLEAN_MEMBERS_SQL,
     "clean_activity": CLEAN_ACTIVITY_SQL,
@@ -641,6 +750,16 @@ QUERIES = {
     "member_tenure_value": MEMBER_TENURE_VALUE_SQL,
     "duplicate_member_conflicts": DUPLICATE_MEMBER_CONFLICTS_SQL,
     "export_clean_csv": EXPORT_CLEAN_CSV_SQL,
+    "membership_balance": MEMBERSHIP_BALANCE_SQL,
+    "membership_survival": MEMBERSHIP_SURVIVAL_SQL,
+    "campaign_adoption": CAMPAIGN_ADOPTION_SQL,
+    "campaign_recruit_activity": CAMPAIGN_RECRUIT_ACTIVITY_SQL,
+    "dashboard_cube": DASHBOARD_CUBE_SQL,
+    "churn_snapshots": CHURN_SNAPSHOTS_SQL,
+    "seasonal_distance_index": SEASONAL_DISTANCE_INDEX_SQL,
+    "activity_month_coverage": ACTIVITY_MONTH_COVERAGE_SQL,
+    "repair_double_loads": REPAIR_DOUBLE_LOADS_SQL,
+    "check_documented_values": CHECK_DOCUMENTED_VALUES_SQL,
 }
 
 

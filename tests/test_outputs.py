@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,30 @@ def test_member_stream_inserts_new_keys_only(spark, small, tmp_path):
         part.write.mode("append").parquet(landing)
         member_stream.start_member_load(spark.readStream.schema(lines.schema).parquet(landing), out, checkpoint).awaitTermination()
     assert rows_of_spark(member_stream.members_table(spark, out)) == rows_of_spark(CleanTables(spark, small).members)
+
+
+def test_caseless_tables_compare_text_without_case_and_accents(spark):
+    counts = jobs.publish_caseless_tables(spark, data_dir("sf0.001"), database="caseless_test")
+    rows = {(r.table_name, r.column_name): r for r in counts.collect()}
+    assert len(rows) == 12
+    assert all(r.published_values <= r.exact_values <= r.row_count for r in rows.values())
+    members = spark.table("caseless_test.members")
+    for column in ("province", "loyalty_card"):
+        folded = {unicodedata.normalize("NFD", v).encode("ascii", "ignore").lower() for (v,) in members.select(column).distinct().collect()}
+        assert rows["members", column].published_values == len(folded)
+        assert spark.sql(f"SELECT {column} FROM caseless_test.members GROUP BY {column}").count() == len(folded)
+    upper = spark.sql("SELECT count(*) FROM caseless_test.members WHERE loyalty_card = 'STAR'").first()[0]
+    lower = spark.sql("SELECT count(*) FROM caseless_test.members WHERE loyalty_card = 'star'").first()[0]
+    assert upper == lower > 0
+    # Publishing again replaces the tables.
+    again = jobs.publish_caseless_tables(spark, data_dir("sf0.001"), database="caseless_test")
+    assert sorted(again.collect()) == sorted(rows.values())
+
+
+def test_repaired_activity_holds_the_same_member_months(spark, tmp_path):
+    jobs.repair_double_loads(spark, data_dir("sf0.001"), output_dir=str(tmp_path))
+    repaired = spark.read.parquet(str(next(tmp_path.iterdir()) / "activity"))
+    clean = jobs.clean_activity(spark, data_dir("sf0.001"))
+    keys = ["loyalty_number", "activity_date"]
+    assert repaired.columns == clean.columns
+    assert sorted(repaired.select(*keys).collect()) == sorted(clean.select(*keys).collect())
