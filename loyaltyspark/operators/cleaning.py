@@ -20,12 +20,6 @@ def snake_case(name: str) -> str:
     return _NON_ALNUM.sub("_", str(name)).strip("_").lower()
 
 
-def header_name_expr(raw: Column) -> Column:
-    """The same normalisation as :func:`snake_case`, as a column expression."""
-    underscored = F.regexp_replace(raw, r"[^0-9A-Za-z]+", "_")
-    return F.lower(F.regexp_replace(underscored, r"^_+|_+$", ""))
-
-
 def normalized_names(names: Sequence[str], keep: Iterable[str] = ()) -> list[str]:
     """Normalise a header list, refusing empty names and collisions."""
     kept = set(keep)

@@ -1,28 +1,31 @@
-"""Header normalisation as a job over (file_name, position, raw_header) rows."""
+"""Columns of headed CSV exports: raw and normalised names, and how far each is filled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyaltyspark.operators.cleaning import header_name_expr
+from loyaltyspark.sources.csv import raw_headers, read_raw_csv
 
 
-class HeaderCollision(ValueError):
-    """Two headers of one file normalise to one name, or a header to nothing."""
+def export_columns(spark: SparkSession, exports: Mapping[str, str], multiline: bool = False) -> DataFrame:
+    """(file_name, position, raw_header, column_name, filled_values) for every column.
 
+    ``exports`` maps a name to its CSV file or folder. ``filled_values`` counts
+    the rows whose value is neither NULL nor empty; white space is a value.
+    Fails when two headers of an export normalise to one name, or one to nothing.
+    """
+    return reduce(DataFrame.unionAll, [_columns(spark, name, path, multiline) for name, path in exports.items()])
 
-def header_names(headers: DataFrame) -> DataFrame:
-    """Add ``column_name`` (snake_case) to header rows, refusing collisions.
 
-    Fails, naming the files, when two headers of one file normalise to the
-    same name or a header normalises to an empty name.
-    """
-    named = headers.withColumn("column_name", header_name_expr(F.col("raw_header")))
-    clashes = named.groupBy("file_name", "column_name").agg(F.count(F.lit(1)).alias("n")).where(
-        (F.col("n") > 1) | (F.col("column_name") == "")
-    )
-    bad = sorted({r.file_name for r in clashes.select("file_name").distinct().limit(1000).collect()})
-    if bad:
-        raise HeaderCollision(f"headers collide or normalise to nothing in: {', '.join(bad)}")
-    return named.select("file_name", F.col("position").cast("int"), "raw_header", "column_name")
+def _columns(spark: SparkSession, name: str, path: str, multiline: bool) -> DataFrame:
+    data = read_raw_csv(spark, path, multiline).drop("_row")
+    filled = data.agg(*(F.count_if(F.col(c) != "").alias(c) for c in data.columns))
+    columns = F.array(*(
+        F.struct(F.lit(k).alias("position"), F.lit(raw).alias("raw_header"), F.lit(c).alias("column_name"), F.col(c).alias("filled_values"))
+        for k, (raw, c) in enumerate(zip(raw_headers(spark, path, multiline), data.columns, strict=True), 1)
+    ))
+    return filled.select(F.lit(name).alias("file_name"), F.inline(columns))

@@ -3,10 +3,12 @@ across several files. The file contents are made up for the test."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loyaltyspark.plans import reference_tables as ref
+from loyaltyspark.plans.headers import export_columns
 from loyaltyspark.sources.csv import read_raw_csv
 
 
@@ -29,3 +31,16 @@ def test_read_raw_csv_dictionary(spark, tmp_path):
     )
     got = sorted((r.table_name or "", r.field) for r in ref.clean_dictionary(raw).collect())
     assert got == [("", "lead"), ("People", "id"), ("People", "km"), ("Trips", "id"), ("Trips", "note")]
+
+
+def test_columns_of_an_export(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Start of Year, km/h ,CLV\n2018, ,\n,"",7\n2019,3,8\n')
+    found = export_columns(spark, {"calendar": str(tmp_path / "a.csv")}).orderBy("position").collect()
+    assert [tuple(r) for r in found] == [("calendar", 1, "Start of Year", "start_of_year", 2), ("calendar", 2, " km/h ", "km_h", 2), ("calendar", 3, "CLV", "clv", 2)]
+
+
+@pytest.mark.parametrize("header", ["Year,Year", "Year,year ", "Year,", "Year,--"])
+def test_headers_that_collide_or_are_empty_fail(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(ValueError, match="normalise"):
+        export_columns(spark, {"a": str(tmp_path / "a.csv")})
