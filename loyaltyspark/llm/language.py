@@ -5,7 +5,10 @@ text is compressed with every dictionary, and the language whose dictionary
 makes it smallest is chosen. Where that margin is narrow, the text is
 compressed again with a more thorough search, and each of its words that a
 dictionary holds counts as one byte saved, which also settles texts of a few
-words. The final margin gives the score; a narrow one rejects the text.
+words. The score is the part of the second-best size that the best dictionary
+saves. Ties, foreign and evenly mixed texts save little, and are rejected. The
+margin is a part of the compressed size because repetition adds length to a
+text, but tells nothing more about its language.
 
 Texts are compared as lower-case words: digits, marks and symbols tell nothing
 about the language.
@@ -27,10 +30,12 @@ TRAINING_DOCUMENTS = 200
 DICTIONARY_BYTES = 110_000
 #: zstandard levels of the first and of the thorough comparison.
 FAST_LEVEL, THOROUGH_LEVEL = 3, 12
-#: The first margin decides if it is over so many bytes, and this share of the text.
-CLEAR_BYTES, CLEAR_SHARE = 4, 0.02
+#: The first margin decides if it is over so many bytes, and gives this score.
+CLEAR_BYTES, CLEAR_SCORE = 4, 0.15
+#: Longer texts are compressed in pieces, or they would learn from themselves more than from a dictionary.
+PIECE_BYTES = 8192
 #: Texts with a lower score are rejected.
-MIN_SCORE = 0.3
+MIN_SCORE = 0.08
 
 _NO_LETTER = re.compile(r"[\W\d_]+")
 
@@ -80,13 +85,25 @@ class Classifier:
         data = plain_words(text or "")
         if not data or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        sizes = [len(coder.compress(data)) for coder in self._fast]
-        if len(sizes) > 1 and sorted(sizes)[1] - min(sizes) <= CLEAR_BYTES + CLEAR_SHARE * len(data):
+        pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+        sizes = [sum(len(coder.compress(piece)) for piece in pieces) for coder in self._fast]
+        margin, score = _margin(sizes)
+        if margin <= CLEAR_BYTES or score < CLEAR_SCORE:
             words = set(data.split())
-            sizes = [len(coder.compress(data)) - len(words & known) for coder, known in zip(self._thorough, self._known, strict=True)]
-        best = min(range(len(sizes)), key=sizes.__getitem__)
-        # Odds of the code lengths, two bytes for each factor of two.
-        return self.languages[best], 1 / sum(2.0 ** (-min(200, size - sizes[best]) / 2) for size in sizes)
+            sizes = [sum(len(coder.compress(piece)) for piece in pieces) - len(words & known) for coder, known in zip(self._thorough, self._known, strict=True)]
+            _, score = _margin(sizes)
+        return self.languages[min(range(len(sizes)), key=sizes.__getitem__)], score
+
+
+def _margin(sizes: list[int]) -> tuple[float, float]:
+    """Bytes between the best and the second-best size, and their share of the latter.
+
+    A single language has no rival, so its margin is always clear.
+    """
+    if len(sizes) < 2:
+        return float("inf"), 1.0
+    best, second = sorted(sizes)[:2]
+    return second - best, min(1.0, (second - best) / max(1, second))
 
 
 def _coder(text: bytes, level: int) -> zstandard.ZstdCompressor:
