@@ -48,18 +48,21 @@ def plain_words(text: str) -> bytes:
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A dictionary of raw text for each language of ``labelled`` (text, lang).
 
-    Takes up to ``documents`` texts of a language, chosen by a hash of the
-    text, each with an even share of ``size``. Rows without a language or
-    letters are left out; an empty table gives no dictionaries.
+    Takes up to ``documents`` distinct texts of a language, chosen by a hash of
+    the text, and as much of each as fills ``size`` bytes evenly. Rows without a
+    language or letters are left out; an empty table gives no dictionaries.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("_order"))
-    ranked = usable.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text")))
-    share = max(1, size // documents)
-    rows = ranked.where(F.col("_rank") <= documents).select("lang", "_rank", F.substring("text", 1, 4 * share).alias("text")).collect()
-    found: dict[str, list[bytes]] = {}
-    for row in sorted(rows, key=lambda r: (r["lang"], r["_rank"])):
-        found.setdefault(row["lang"], []).append(plain_words(row["text"]))
-    return {lang: b" ".join(_even_shares(texts, size)) for lang, texts in found.items()}
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("key"), "text")
+    ranked = usable.select("lang", "key").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
+    chosen = F.broadcast(ranked.where(F.col("rank") <= documents).select("lang", "key"))
+    letters = F.substring(F.regexp_replace("text", r"[^\p{L}]+", " "), 1, size)
+    texts = usable.join(chosen, ["lang", "key"]).groupBy("lang", "key").agg(F.min(letters).alias("text"))
+
+    def fill(table: pa.Table) -> pa.Table:
+        words = [plain_words(text) for text in table.sort_by("key")["text"].to_pylist()]
+        return pa.table({"lang": table["lang"][:1], "words": pa.array([b" ".join(_even_shares(words, size))], pa.binary())})
+
+    return {row["lang"]: bytes(row["words"]) for row in texts.groupBy("lang").applyInArrow(fill, "lang string, words binary").collect()}
 
 
 def _even_shares(texts: list[bytes], size: int) -> Iterator[bytes]:
