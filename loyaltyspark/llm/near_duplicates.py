@@ -17,7 +17,8 @@ their union, and everything linked, directly or through others, is one group.
    The joint likelihood of two sketches sorts out pairs that are clearly apart;
    the others are linked if their full sets are similar enough. Groups too
    large for a task are dealt out in pieces. The most central documents go to
-   every piece, then so do those that still stand alone.
+   every piece. Documents outside a group's largest linked part then meet all
+   others of the group, two pieces at a time.
 
 With ``BANDS`` bands of ``ROWS`` registers, a pair at the threshold shares no
 bucket in 1 of 100,000 cases; links to others in its group catch most of these.
@@ -158,15 +159,17 @@ def bucket_ties(sketches: DataFrame) -> DataFrame:
     return members.join(buckets, "key").groupBy("id", "first").agg(F.sum("n").alias("weight"))
 
 
-def verify(texts: DataFrame, members: DataFrame) -> DataFrame:
+def verify(texts: DataFrame, members: DataFrame, apart: bool = False) -> DataFrame:
     """Links (src, dst) among documents that lie in the same piece of a group.
 
     ``members`` has rows (id, group, piece, registers); ``texts`` has (id, text).
-    Whole pieces are dealt to tasks, several to each.
+    Pieces are brought together many at a time, since most are small; large
+    ones are kept ``apart``, so that only one is in memory.
     """
+    piece = F.xxhash64("group", "piece")
     tasks = 4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = texts.join(members.hint("shuffle_hash"), "id").select(
-        F.pmod(F.xxhash64("group", "piece"), F.lit(tasks)).alias("task"), "id", "group", "piece", "registers", "text")
+        (piece if apart else F.pmod(piece, F.lit(tasks))).alias("task"), "id", "group", "piece", "registers", "text")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("group", "ascending"), ("piece", "ascending"), ("id", "ascending")]).combine_chunks()
@@ -185,6 +188,25 @@ def verify(texts: DataFrame, members: DataFrame) -> DataFrame:
     return rows.groupBy("task").applyInArrow(link, "src bigint, dst bigint").where("src <> dst")
 
 
+def pair_pieces(parts: DataFrame) -> DataFrame:
+    """(id, group, piece, registers) that bring the rest of each group together with all of it.
+
+    ``parts`` has the documents of large groups with the ``component`` found so
+    far. Those outside the largest component, and those in it, are dealt out in
+    units of about ``PIECE_SHINGLES``. Each pair of units with one of the rest
+    is a piece, so no task gets more than two units, however large the rest is.
+    """
+    main = parts.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
+    known = parts.join(main, "group").withColumn("rest", F.col("component") != F.col("main"))
+    units = known.groupBy("group").agg(*(F.ceil(F.sum(F.when(which, F.col("n_shingles")).otherwise(0)) / PIECE_SHINGLES).alias(name) for name, which in (("rest_units", F.col("rest")), ("main_units", ~F.col("rest")))))
+    dealt = known.join(units.where("rest_units > 0"), "group").withColumn("all_units", F.col("rest_units") + F.col("main_units"))
+    number = F.xxhash64("id", F.lit("unit"))
+    dealt = dealt.withColumn("unit", F.when(F.col("rest"), F.pmod(number, "rest_units")).otherwise(F.col("rest_units") + F.pmod(number, "main_units")))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(F.col("rest"), F.col("all_units")).otherwise(F.col("rest_units")) - 1)
+    met = dealt.withColumn("other", F.explode(others)).where("other <> unit")
+    return met.select("id", "group", (F.least("unit", "other") * F.col("all_units") + F.greatest("unit", "other")).alias("piece"), "registers")
+
+
 def link_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(key, component) for the documents with distinct sets that are linked with another.
 
@@ -208,11 +230,7 @@ def link_documents(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     links = stage(verify(texts, members.select(*columns).union(hubs).dropDuplicates(["id", "piece"])), "duplicate-links")
     linked = connected_components(links).select(F.col("key").alias("id"), "component")
     parts = large.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    main = parts.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    alone = parts.join(main, "group").where("component <> main").select("id", "group", everywhere, "registers")
-    again = large.join(alone.select("group").distinct(), "group", "left_semi").select(*columns)
-    links = links.union(verify(texts, again.union(alone).dropDuplicates(["id", "piece"])))
-    return connected_components(links)
+    return connected_components(links.union(verify(texts, pair_pieces(parts), apart=True)))
 
 
 def duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
