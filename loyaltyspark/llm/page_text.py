@@ -5,8 +5,8 @@ between two block-level tags, with the number of tags it took. Blocks in
 menus, headers, footers, sidebars, notices, adverts, forms and comments count
 as nothing but tags. The ratios of text to tags are smoothed with a Gaussian
 over neighbouring blocks and divided into two clusters; the upper one marks
-the content. The main text is every block of the element that holds it, short
-ones included.
+the content. The main text is every block of the smallest element that holds
+all of it, short ones included.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Width of the Gaussian over blocks, and the share of content that its element must hold.
+#: Width of the Gaussian over blocks.
 SMOOTHING = 1.0
-CONTENT_SHARE = 0.9
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -133,19 +132,12 @@ def main_text(html: str | None) -> str:
     if all(skipped for *_, skipped in blocks):
         return ""
     content = content_blocks(np.array([0.0 if skipped else len(text) / tags for text, tags, _, skipped in blocks]))
-    held: dict[int, int] = {}
-    total = 0
-    for (text, _, within, skipped), chosen in zip(blocks, content.tolist(), strict=True):
-        if chosen and not skipped:
-            total += len(text)
-            for element in within:
-                held[element] = held.get(element, 0) + len(text)
-    enough = [element for element, size in held.items() if size >= CONTENT_SHARE * total]
-    # An article or main element is the author's own mark; else the innermost element that holds the content.
-    marked = [element for element in held if page.kinds[element] in ("article", "main") and 2 * held[element] >= total]
-    if not held:
-        marked = [number for number, kind in page.kinds.items() if kind in ("article", "main")]
-    region = max(marked or enough, default=None)
+    own = [within for _, _, within, skipped in blocks if not skipped]
+    chosen = [within for (_, _, within, skipped), upper in zip(blocks, content.tolist(), strict=True) if upper and not skipped]
+    if not chosen:
+        # An article or main element is the author's own mark.
+        chosen = [within for within in own if any(page.kinds[element] in ("article", "main") for element in within)] or own
+    region = max(set(chosen[0]).intersection(*chosen), default=None)
     return "\n".join(text for text, _, within, skipped in blocks if not skipped and (region is None or region in within))
 
 

@@ -20,6 +20,15 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [page_text.main_text(x) for x in (None, "", "<nav>menu</nav>", "<p", "plain")] == ["", "", "", "", "plain"]
 
 
+def test_main_text_has_every_part_of_the_content():
+    lines = [f"Paragraph {k} is written at some length, so that it counts as content of the page." for k in range(12)]
+    texts = [f"<p>{line}</p>" for line in lines]
+    menu = '<nav><a href="/">Home</a></nav>'
+    articles = f"<body>{menu}<main><article>{''.join(texts[:7])}</article><article>{''.join(texts[7:])}</article></main></body>"
+    beside = f"<body>{menu}<div>{texts[0]}<div>{''.join(texts[1:11])}</div>{texts[11]}</div></body>"
+    assert page_text.main_text(articles) == page_text.main_text(beside) == "\n".join(lines)
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, f"<article>{ARTICLE}</article>", 0), (2, "u", None, 0)], "page_id bigint, url string, html string, text int")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in page_text.extract_pages(pages).collect()} == {1: (TEXT, len(TEXT)), 2: ("", 0)}
