@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loyaltyspark.llm import (
+    centroids,
     decontamination,
     language,
     line_quality,
@@ -13,6 +14,7 @@ from loyaltyspark.llm import (
     page_text,
     repeated_text,
     secrets,
+    shared_lines,
     token_counts,
     web_archive,
 )
@@ -67,3 +69,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page as archived and read back."""
     return web_archive.archive_pages(read_table(spark, folder, "pages"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that several documents share."""
+    return shared_lines.shared_line_report(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding."""
+    return centroids.centroid_clusters(read_table(spark, folder, "embeddings"))
