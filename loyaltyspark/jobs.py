@@ -480,6 +480,19 @@ def resolve_remap_chains(spark: SparkSession, source_dir: str, output_dir: str |
     return _remap(spark, source_dir, output_dir)[1]
 
 
+def apply_member_requests(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the whole log of remap and delete requests in order, each seeing all
+    earlier effects. Writes the resulting members and activity to a new folder
+    under ``output_dir`` and returns each request's outcome."""
+    folder = new_run_folder(spark, "requests", output_dir)
+    t = CleanTables(spark, source_dir, share_feed=True)
+    outcomes = _written(mnt.request_outcomes(t.raw.requests(), t.member_keys, t.activity), folder, "outcomes")
+    members, activity = mnt.publish_outcomes(t.members, t.activity, outcomes)
+    _written(members, folder, "members")
+    _written(activity, folder, "activity")
+    return outcomes.select("request_id", "action", "original_key", "status")
+
+
 # Approximate analyses ---------------------------------------------------------------
 
 
