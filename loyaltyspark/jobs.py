@@ -5,6 +5,8 @@ exports (``loyalty_history``, ``flight_activity``, ``calendar_days``,
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.catalog import new_run_folder, work_root
-from loyaltyspark.sources.csv import load_clean_csv, write_clean_csv
+from loyaltyspark.sources.csv import land_csv_exports, load_clean_csv, write_clean_csv
 from loyaltyspark.sources.tables import LandingTables
 
 
@@ -414,8 +416,7 @@ def validate_published_tables(
     """Every declared constraint with its violation count; mode 'fail' raises. The
     rows behind the counts go to ``violations`` in a new folder under ``output_dir``."""
     tables = _clean_four(CleanTables(spark, source_dir, share_feed=True))
-    _written(val.violating_rows(tables), new_run_folder(spark, "validation", output_dir), "violations")
-    return val.validate_published_tables(tables, mode)
+    return val.validate_published_tables(tables, f"{new_run_folder(spark, 'validation', output_dir)}/violations", mode)
 
 
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -570,6 +571,18 @@ def run_cleaning(spark: SparkSession, source_dir: str, output_dir: str | None =
     return pub.run_cleaning(CleanTables(spark, source_dir, share_feed=True), output_dir or work_root(spark))
 
 
+def clean_csv_exports(
+    spark: SparkSession, exports: Mapping[str, str], output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """:func:`run_cleaning` from delivered CSV files; returns a profile of every clean column.
+
+    ``exports`` maps the landing tables (``loyalty_history``, ``flight_activity``,
+    ``calendar_days``, ``field_dictionary``) to their CSV files or folders."""
+    landing = new_run_folder(spark, "landing")
+    land_csv_exports(spark, exports, landing, multiline)
+    return pub.clean_and_profile(CleanTables(spark, landing, share_feed=True), output_dir or work_root(spark))
+
+
 def exploratory_report_suite(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean once, write the eight exploratory reports as tables; returns rows per report."""
     output_dir = new_run_folder(spark, "reports", output_dir)

@@ -6,7 +6,7 @@ import os
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loyaltyspark.functions.text import folded
@@ -51,7 +51,8 @@ def load_clean_tables(
     spark: SparkSession, export_dirs: dict[str, str], database: str, location: str
 ) -> tuple[DataFrame, DataFrame]:
     """Load the CSV exports into typed tables (full refresh, parents first) and
-    validate them. Returns (loaded rows per table, validation summary)."""
+    validate them. Violating rows go to ``location/violations``. Returns (loaded
+    rows per table, validation summary)."""
     typed = {name: load_clean_csv(spark, export_dirs[name], published_schema(name)) for name in LOAD_ORDER}
     publish_tables(spark, [(name, typed[name]) for name in LOAD_ORDER], database, location)
     loaded = {name: spark.table(f"`{database}`.`{name}`") for name in LOAD_ORDER}
@@ -60,7 +61,7 @@ def load_clean_tables(
     summary = counts[0]
     for c in counts[1:]:
         summary = summary.unionByName(c)
-    return summary, val.validate_published_tables(loaded)
+    return summary, val.validate_published_tables(loaded, os.path.join(location, "violations"))
 
 
 def current_cleaning(spark: SparkSession, output_dir: str) -> str:
@@ -68,13 +69,22 @@ def current_cleaning(spark: SparkSession, output_dir: str) -> str:
     return current_version(spark, os.path.join(output_dir, CLEANING_RUNS))[1]
 
 
-def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
+def _column_measures(df: DataFrame) -> list[Column]:
+    """Row count, and each column's NULLs, smallest and greatest value as text."""
+    measures = [F.count(F.lit(1)).alias("row_count")]
+    for c in df.columns:
+        measures += [F.count_if(F.col(c).isNull()).alias(f"{c} nulls"), F.min(c).cast("string").alias(f"{c} min"), F.max(c).cast("string").alias(f"{c} max")]
+    return measures
+
+
+def clean_and_profile(t: CleanTables, output_dir: str) -> DataFrame:
     """Clean all four inputs, check integrity, then write the four clean tables
     and the 20-row audit as headed CSV in a new folder under ``output_dir``.
 
     Once everything is written, that folder replaces the one of an earlier run
-    as the current output, which :func:`current_cleaning` finds. Returns
-    (table_name, row_count) of the rows written."""
+    as the current output, which :func:`current_cleaning` finds. Returns one row
+    per column written: table_name, column_name, row_count, null_values,
+    min_value and max_value. These are measured while the rows are written."""
     outputs = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in clean_outputs(t).items()}
     orphans = outputs["activity"].join(outputs["members"].select("loyalty_number"), "loyalty_number", "left_anti")
     if orphans.limit(1).count() > 0:
@@ -85,15 +95,22 @@ def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
         aud.calendar_counters(t.calendar_lines),
     )
     folder = new_run_folder(t.spark, "cleaning", output_dir)
-    written = []
+    profile = []
     for name in schema.CLEAN_TABLES:
-        write_clean_csv(outputs[name], os.path.join(folder, name))
-        written.append((name, outputs[name].count()))
+        observation = Observation()
+        write_clean_csv(outputs[name].observe(observation, *_column_measures(outputs[name])), os.path.join(folder, name))
+        seen = observation.get
+        profile += [(name, c, seen["row_count"], *(seen[f"{c} {measure}"] for measure in ("nulls", "min", "max"))) for c in outputs[name].columns]
     write_clean_csv(audit, os.path.join(folder, "cleaning_audit"), single_file=True)
     record_version(t.spark, os.path.join(output_dir, CLEANING_RUNS), folder)
     for df in outputs.values():
         df.unpersist()
-    return t.spark.createDataFrame(written, "table_name string, row_count bigint")
+    return t.spark.createDataFrame(profile, "table_name string, column_name string, row_count bigint, null_values bigint, min_value string, max_value string")
+
+
+def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
+    """:func:`clean_and_profile`, returning (table_name, row_count) of the rows written."""
+    return clean_and_profile(t, output_dir).select("table_name", "row_count").distinct()
 
 
 REPORTS = (

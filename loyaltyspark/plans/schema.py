@@ -9,6 +9,9 @@ CALENDAR_RAW = "calendar_days"
 DICTIONARY_RAW = "field_dictionary"
 REQUESTS_RAW = "member_requests"
 
+# Headers of the CSV exports whose landing column has another name.
+LANDING_NAMES = {"table": "table_label"}
+
 MEMBER_TEXT_COLUMNS = (
     "loyalty_number", "country", "province", "city", "postal_code", "gender",
     "education", "salary", "marital_status", "loyalty_card", "clv",

@@ -77,7 +77,7 @@ def test_csv_exports_clean_like_parquet(spark, small, tmp_path):
         assert rows_of_spark(getattr(ours, table)) == rows_of_spark(getattr(theirs, table)) != []
 
 
-def test_violating_rows_match_their_counts(spark):
+def test_violating_rows_match_their_counts(spark, tmp_path):
     # Made-up rows: a negative salary, a repeated key, a missing city and an orphan.
     clean = CleanTables(spark, data_dir("sf0.001"))
     good = clean.members.limit(3).persist()
@@ -87,14 +87,16 @@ def test_violating_rows_match_their_counts(spark):
         "members": members, "calendar": clean.calendar, "dictionary": clean.dictionary,
         "activity": clean.activity.limit(2).withColumn("loyalty_number", F.lit(-7).cast("bigint")),
     }
-    found = {(r.table_name, r.constraint): r["count"] for r in val.violating_rows(tables).groupBy("table_name", "constraint").count().collect()}
-    counts = {(r.table_name, r.constraint): r.violations for r in val.validate_published_tables(tables).where("violations > 0").collect()}
+    summary = val.validate_published_tables(tables, str(tmp_path / "rows")).where("violations > 0")
+    counts = {(r.table_name, r.constraint): r.violations for r in summary.collect()}
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    found = {(r.table_name, r.constraint): r["count"] for r in rows.groupBy("table_name", "constraint").count().collect()}
     assert found.keys() == counts.keys()
     assert found["members", "primary_key"] == 2 and counts["members", "primary_key"] == 1
     assert found["activity", "foreign_key"] == 2
     assert found["members", "check:salary"] == found["members", "not_null:city"] == 1
     with pytest.raises(val.ConstraintViolation):
-        val.validate_published_tables(tables, mode="fail")
+        val.validate_published_tables(tables, str(tmp_path / "again"), mode="fail")
 
 
 def test_one_name_per_label(spark):
