@@ -16,13 +16,35 @@ PARSE_SCALE = 6
 PARSED_TYPE = "decimal(24,6)"
 
 
+def _digits_sql(text: str) -> str:
+    """The digits of a number without sign, point, exponent and outer zeros."""
+    return f"regexp_replace(regexp_replace({text}, '[eE].*$|[^0-9]', ''), '^0+|0+$', '')"
+
+
+def round_number_sql(expr: str) -> str:
+    """Numeric text to ``decimal(38,6)``, rounded once, half to even.
+
+    The text is read to 18 places. If that gives a tie at 6 places that the
+    text isn't, because its further digits were rounded away, their side of
+    the tie decides.
+    """
+    wide = f"try_cast({expr} AS decimal(38,18))"
+    read, kept = _digits_sql(expr), _digits_sql(f"CAST({wide} AS string)")
+    beyond = f"{wide} % CAST('0.000001' AS decimal(19,18))"
+    is_tie = f"abs({beyond}) = CAST('0.0000005' AS decimal(19,18))"
+    once = (
+        f"CASE WHEN {is_tie} AND {read} > {kept} THEN round({wide}, {PARSE_SCALE}) "
+        f"WHEN {is_tie} AND {read} < {kept} THEN {wide} - {beyond} ELSE bround({wide}, {PARSE_SCALE}) END"
+    )
+    return f"try_cast({once} AS decimal(38,6))"
+
+
 def parse_number_sql(expr: str) -> str:
     """Text to ``decimal(38,6)``, kept to 6 places half to even; NULL when unparsable.
 
     ``decimal(38,6)`` is wide enough for any 64-bit key.
     """
-    exact = f"CASE WHEN {expr} RLIKE {sql_string(NUMBER_PATTERN)} THEN try_cast({expr} AS decimal(38,18)) END"
-    return f"try_cast(bround({exact}, {PARSE_SCALE}) AS decimal(38,6))"
+    return f"CASE WHEN {expr} RLIKE {sql_string(NUMBER_PATTERN)} THEN {round_number_sql(expr)} END"
 
 
 def parse_decimal_sql(expr: str) -> str:

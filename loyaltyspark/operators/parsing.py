@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyaltyspark.functions.dates import ISO_DATE_PATTERN, month_start_sql
-from loyaltyspark.functions.numbers import NUMBER_PATTERN, PARSE_SCALE, PARSED_TYPE
+from loyaltyspark.functions.numbers import NUMBER_PATTERN, PARSED_TYPE, round_number_sql
 from loyaltyspark.functions.text import (
     READER_NULL_TOKENS,
     TRIMMED_NULL_TOKENS,
@@ -65,8 +65,7 @@ def parse_number_columns(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
     parsed = [
         F.expr(
             f"CASE WHEN {_q(src)} RLIKE {short} THEN CAST({_q(src)} AS decimal(38,6)) "
-            f"WHEN {_q(src)} RLIKE {full} "
-            f"THEN try_cast(bround(try_cast({_q(src)} AS decimal(38,18)), {PARSE_SCALE}) AS decimal(38,6)) END"
+            f"WHEN {_q(src)} RLIKE {full} THEN {round_number_sql(_q(src))} END"
         ).alias(out)
         for out, src in columns.items()
     ]

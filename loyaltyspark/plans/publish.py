@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -15,8 +16,8 @@ from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import schema
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
-from loyaltyspark.sources.catalog import current_version, new_run_folder, publish_tables, record_version
-from loyaltyspark.sources.csv import load_clean_csv, read_csv_text, write_clean_csv
+from loyaltyspark.sources.catalog import current_version, new_run_folder, publish_tables, record_version, replace_all_or_none
+from loyaltyspark.sources.csv import load_clean_csv, load_marked_csv, read_csv_text, write_clean_csv
 
 LOAD_ORDER = ("members", "calendar", "activity", "dictionary")
 CLEANING_RUNS = "cleaning-runs"
@@ -64,6 +65,27 @@ def load_clean_tables(
     return summary, val.validate_published_tables(loaded, os.path.join(location, "violations"))
 
 
+def replace_tables_safely(spark: SparkSession, deliveries: Sequence[Mapping[str, str]], database: str, location: str) -> DataFrame:
+    """Load deliveries of the CSV exports in turn, each replacing all four published tables or none.
+
+    Returns, for each delivery (from 1) and table, whether it was loaded or
+    failed, and how many rows a reader then finds. The first bad line of each
+    failed table goes to ``location/rejected`` (delivery, table_name, line).
+    """
+    outcome = []
+    for number, folders in enumerate(deliveries, 1):
+        tables = {name: load_marked_csv(spark, folders[name], published_schema(name)) for name in LOAD_ORDER}
+        bad = replace_all_or_none(spark, tables, database, location)
+        if bad:
+            rejected = [(number, name, line) for name, line in bad.items()]
+            spark.createDataFrame(rejected, "delivery int, table_name string, line string").write.mode("append").parquet(os.path.join(location, "rejected"))
+        for name in LOAD_ORDER:
+            readable = spark.catalog.tableExists(f"`{database}`.`{name}`")
+            visible = spark.table(f"`{database}`.`{name}`").count() if readable else 0
+            outcome.append((number, name, "failed" if bad else "loaded", visible))
+    return spark.createDataFrame(outcome, "delivery int, table_name string, status string, visible_rows bigint")
+
+
 def current_cleaning(spark: SparkSession, output_dir: str) -> str:
     """The folder of the newest complete :func:`run_cleaning` under ``output_dir``."""
     return current_version(spark, os.path.join(output_dir, CLEANING_RUNS))[1]

@@ -6,9 +6,9 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,11 +67,46 @@ def publish_tables(
 
     Tables are external, stored as Parquet at ``location/<table>`` (a new
     folder): dropping a table removes its catalog entry, never files, so an
-    earlier refresh's data stays readable until its folder is retired.
+    earlier refresh's data stays readable until its folder is retired. All rows
+    are written before the first table is dropped, so a failure while writing
+    leaves the earlier tables in place.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, df in tables:
+        df.write.mode("errorifexists").parquet(os.path.join(location, name))
     for name, _ in reversed(tables):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
     for name, df in tables:
-        (df.write.mode("errorifexists").format("parquet").option("path", os.path.join(location, name))
-         .saveAsTable(f"`{database}`.`{name}`"))
+        spark.catalog.createTable(f"`{database}`.`{name}`", os.path.join(location, name), "parquet", df.schema)
+
+
+def replace_all_or_none(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str) -> dict[str, str]:
+    """Publish ``tables`` together if every line of them is sound; else change nothing.
+
+    A text column ``_bad_line`` marks lines that don't fit their table. Returns
+    the first such line of each table that has any; then readers go on seeing
+    the last good delivery.
+
+    Each table is a view of the newest version in a log. Rows are written beside
+    the published ones first; one row added to the log then switches all tables
+    at once, for queries that start after it.
+    """
+    log, position = os.path.join(location, "versions"), time.time_ns()
+    bad = {}
+    for name, df in tables.items():
+        seen = Observation()
+        marked = df.observe(seen, F.min("_bad_line").alias("line"))
+        marked.drop("_bad_line").write.parquet(os.path.join(location, name, f"version={position}"))
+        if seen.get["line"] is not None:
+            bad[name] = seen.get["line"]
+    if bad:
+        return bad
+    record_version(spark, log, location, position)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, df in tables.items():
+        columns = ", ".join(f"`{c}`" for c in df.columns if c != "_bad_line")
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS `{database}`.`{name}` AS SELECT {columns} FROM parquet.`{os.path.join(location, name)}` "
+            f"WHERE version = (SELECT max(position) FROM parquet.`{log}`)"
+        )
+    return bad

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from loyaltyspark.functions.numbers import exact_ratio, round_half_even, round_half_up
+from loyaltyspark.functions.numbers import exact_ratio, parse_number, round_half_even, round_half_up
 from loyaltyspark.functions.text import clean_text
 from loyaltyspark.operators.cleaning import normalized_names, snake_case
 from loyaltyspark.operators.dedup import count_extra_rows, keep_first
@@ -127,3 +127,17 @@ def test_graph_helpers(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (10, 11), (3, 4)], "src long, dst long")
     comps = {r.key: r.component for r in connected_components(edges).collect()}
     assert comps == {1: 1, 2: 1, 3: 1, 4: 1, 10: 10, 11: 10}
+
+
+@pytest.mark.parametrize(("text", "value"), [
+    ("0.0000005000000000000000001", "0.000001"), ("-0.0000005000000000000000001", "-0.000001"),
+    ("0.0000005000000000000000000", "0.000000"), ("0.0000015", "0.000002"), ("0.0000025", "0.000002"),
+    ("0.00000149999999999999999999", "0.000001"), ("0.0000024999999999999999999", "0.000002"),
+    ("0.0000034999999999999999999", "0.000003"), ("5.0000000000000000001e-7", "0.000001"), ("5e-7", "0.000000"),
+    ("34999999999999999999e-25", "0.000003"), ("1e5", "100000.000000"), ("9" * 40, None), ("1,250", None),
+])
+def test_numbers_are_rounded_once(spark, text, value):
+    one = spark.createDataFrame([(text,)], "text string")
+    expected = value and Decimal(value)
+    assert parse_number_columns(one, {"number": "text"}).first()["number"] == expected
+    assert one.select(parse_number("text")).first()[0] == expected

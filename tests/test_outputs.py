@@ -15,6 +15,7 @@ from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import schema
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
+from loyaltyspark.sources.catalog import publish_tables
 from loyaltyspark.sources.csv import land_csv_exports, load_clean_csv
 from loyaltyspark.sources.tables import read_table
 from loyaltyspark.streaming import members as member_stream
@@ -149,3 +150,30 @@ def test_repaired_activity_holds_the_same_member_months(spark, tmp_path):
     keys = ["loyalty_number", "activity_date"]
     assert repaired.columns == clean.columns
     assert sorted(repaired.select(*keys).collect()) == sorted(clean.select(*keys).collect())
+
+
+def test_a_bad_line_leaves_all_tables_of_the_last_delivery(spark, tmp_path):
+    """The lines are made up for the test."""
+    good = {"members": "1,A,P,C,Z,F,Bachelor,10.00,Single,Star,5.00,Standard,2017-01-01,\\N\n", "calendar": "2017-01-01,2017-01-01,2017-01-01,2017-01-01\n",
+            "activity": "1,2017-01-01,1,2,3.00,4,5.00\n", "dictionary": 'members,city,"home, city"\n'}
+    bad = good | {"members": 2 * good["members"], "activity": good["activity"] + "1,unknown,1,2,3.00,4,5.00\n"}
+    deliveries = []
+    for number, lines in enumerate((bad, good, bad, bad | {"activity": 3 * good["activity"]})):
+        deliveries.append({name: str(tmp_path / f"{number}-{name}.csv") for name in lines})
+        for name, path in deliveries[-1].items():
+            with open(path, "w") as file:
+                file.write(",".join(c for c, _ in schema.PUBLISHED_TYPES[name]) + "\n" + lines[name])
+    found = pub.replace_tables_safely(spark, deliveries, "replaced", str(tmp_path / "tables")).collect()
+    seen = {(r.delivery, r.table_name): (r.status, r.visible_rows) for r in found}
+    assert [seen[n, "activity"] for n in (1, 2, 3, 4)] == [("failed", 0), ("loaded", 1), ("failed", 1), ("loaded", 3)]
+    assert [seen[n, "members"] for n in (1, 2, 3, 4)] == [("failed", 0), ("loaded", 1), ("failed", 1), ("loaded", 2)]
+    rejected = spark.read.parquet(str(tmp_path / "tables" / "rejected")).collect()
+    assert {(r.delivery, r.table_name) for r in rejected} == {(1, "activity"), (3, "activity")} and all("unknown" in r.line for r in rejected)
+
+
+def test_a_failed_refresh_keeps_the_earlier_tables(spark, tmp_path):
+    publish_tables(spark, [("parent", spark.range(3)), ("child", spark.range(4))], "refreshed", str(tmp_path / "first"))
+    broken = spark.range(5).select(F.raise_error(F.lit("a bad line")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="a bad line"):
+        publish_tables(spark, [("parent", spark.range(9)), ("child", broken)], "refreshed", str(tmp_path / "second"))
+    assert (spark.table("refreshed.parent").count(), spark.table("refreshed.child").count()) == (3, 4)
