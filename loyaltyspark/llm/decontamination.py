@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loyaltyspark.llm.staging import number_rows
 from loyaltyspark.llm.words import ALPHANUMERIC, find_words, text_blocks
 
 WINDOW = 10
@@ -177,9 +178,13 @@ def find_benchmark_text(
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column), F.col(text_column))
     schema = _MATCHES.format(id=f"`{id_column}`", type=texts.schema[id_column].dataType.simpleString())
+    blocks = [spark.sparkContext.broadcast(vars(tests)) for tests in _item_blocks(benchmark, item_column, item_text_column, block_bytes)]
+    if len(blocks) > 1:
+        # Each row's results are put together again by a number of its own.
+        numbered = number_rows(texts, id_column, "_row")
+        texts, schema = numbered.select("_row", text_column), _MATCHES.format(id="_row", type="bigint")
     parts = []
-    for tests in _item_blocks(benchmark, item_column, item_text_column, block_bytes):
-        shared = spark.sparkContext.broadcast(vars(tests))
+    for shared in blocks:
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -189,7 +194,7 @@ def find_benchmark_text(
                     batch.column(0), pa.array(n_words, pa.int64()),
                     pa.array(pairs, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                     pa.array(items, pa.list_(pa.string())), pa.array(longest, pa.int32()),
-                ], names=[id_column, "n_words", "spans", "items", "longest"])
+                ], names=[batch.schema.names[0], "n_words", "spans", "items", "longest"])
 
         parts.append(texts.mapInArrow(scan, schema))
     if len(parts) == 1:
@@ -197,10 +202,11 @@ def find_benchmark_text(
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part)
-    return together.groupBy(id_column).agg(
+    merged = together.groupBy("_row").agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"), F.max("longest").alias("longest"),
     )
+    return numbered.select("_row", id_column).join(merged, "_row").drop("_row")
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

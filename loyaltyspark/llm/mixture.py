@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyaltyspark.llm.staging import stage
+from loyaltyspark.llm.staging import number_rows, stage
 
 #: Weights of the sources in code point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -117,9 +117,11 @@ def mixture_report(documents: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document once for each time it is taken.
 
-    ``copy`` numbers the repeats from 1 and replaces a column of that name.
+    ``copy`` numbers the repeats from 1 and replaces a column of that name. Rows
+    that share an identifier are separate documents.
     """
-    sizes = stage(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document-sizes")
+    numbered = number_rows(documents.drop("copy"), "doc_id", "_row")
+    sizes = stage(numbered.select(F.col("_row").alias("doc_id"), "source", count_words(F.col("text")).alias("size")), "document-sizes")
     copies = sample_copies(sizes, source_targets(sizes)).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").cast("int").alias("_copies"))
-    taken = documents.drop("copy").join(copies.distinct().hint("shuffle_hash"), documents["doc_id"].eqNullSafe(copies["_taken"]))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_taken", "_copies")
+    taken = numbered.join(copies.hint("shuffle_hash"), F.col("_row") == F.col("_taken"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_row", "_taken", "_copies")

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyaltyspark.llm.staging import stage
+from loyaltyspark.llm.staging import number_rows, stage
 from loyaltyspark.llm.words import FOLDED, find_words, mix, text_blocks, windows
 from loyaltyspark.operators.graph import connected_components
 
@@ -254,6 +254,7 @@ def duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def remove_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The first document of each group, with all columns."""
-    dropped = duplicate_groups(documents, id_column, text_column).where("NOT kept").select(F.col(id_column).alias("_dropped"))
-    return documents.join(dropped.hint("shuffle_hash"), documents[id_column] == dropped["_dropped"], "left_anti")
+    """The first document of each group, with all columns. Of repeated rows, one stays."""
+    numbered = number_rows(documents, id_column, "_row")
+    dropped = duplicate_groups(numbered, "_row", text_column).where("NOT kept").select(F.col("_row").alias("_dropped"))
+    return numbered.join(dropped.hint("shuffle_hash"), F.col("_row") == F.col("_dropped"), "left_anti").select(*documents.columns)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyaltyspark.llm.staging import stage
+from loyaltyspark.llm.staging import number_rows, stage
 from loyaltyspark.llm.words import mix, text_blocks
 
 LENGTH = 100
@@ -291,16 +291,15 @@ def find_repeats(texts: DataFrame) -> DataFrame:
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", with_text: bool = False) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256) per document, and the text left if asked for.
 
-    A null text counts as an empty one. A document without an identifier is
-    kept whole; rows that repeat one count as one document and lose the same
-    bytes. Where a cut falls inside a character, its remaining bytes count, and
+    A null text counts as an empty one. Rows that share an identifier, or lack
+    one, are separate documents, those without one the earliest. Where a cut falls inside a character, its remaining bytes count, and
     the text left shows a replacement mark.
     """
     # The same rows are read for all steps, so that Spark shuffles the texts by identifier only once.
-    texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    usable = texts.where("id IS NOT NULL AND text IS NOT NULL")
-    joined = usable.join(find_repeats(usable).hint("shuffle_hash"), "id", "left").select("id", "text", "spans")
-    rows = joined.union(texts.where("id IS NULL OR text IS NULL").withColumn("spans", F.lit(None).cast(joined.schema["spans"].dataType)))
+    texts = number_rows(documents.select(F.col(id_column).cast("bigint").alias("own"), F.col(text_column).alias("text")), "own", "id")
+    usable = texts.where("text IS NOT NULL")
+    joined = usable.join(find_repeats(usable.select("id", "text")).hint("shuffle_hash"), "id", "left").select("own", "text", "spans")
+    rows = joined.union(texts.where("text IS NULL").select("own", "text", F.lit(None).cast(joined.schema["spans"].dataType)))
     names = [id_column, "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["kept_text"] * with_text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
