@@ -3,9 +3,8 @@
 Each language has a zstandard dictionary: raw text of labelled documents. A
 text is compressed with every dictionary, and the language whose dictionary
 makes it smallest is chosen. Where that margin is narrow, the text is
-compressed again with a more thorough search, and each of its words that a
-dictionary holds counts as one byte saved, which also settles texts of a few
-words. The score is the part of the second-best size that the best dictionary
+compressed again with a more thorough search, forwards and with its words in
+reverse order, which also settles texts of a few words. The score is the part of the second-best size that the best dictionary
 saves. Ties, foreign and evenly mixed texts save little, and are rejected. The
 margin is a part of the compressed size because repetition adds length to a
 text, but tells nothing more about its language.
@@ -29,9 +28,9 @@ UNKNOWN = "und"
 TRAINING_DOCUMENTS = 200
 DICTIONARY_BYTES = 110_000
 #: zstandard levels of the first and of the thorough comparison.
-FAST_LEVEL, THOROUGH_LEVEL = 3, 12
+FAST_LEVEL, THOROUGH_LEVEL = 5, 12
 #: The first margin decides if it is over so many bytes, and gives this score.
-CLEAR_BYTES, CLEAR_SCORE = 4, 0.15
+CLEAR_BYTES, CLEAR_SCORE = 4, 0.1
 #: Longer texts are compressed in pieces, or they would learn from themselves more than from a dictionary.
 PIECE_BYTES = 8192
 #: Texts with a lower score are rejected.
@@ -81,7 +80,6 @@ class Classifier:
         self.languages = sorted(dictionaries)
         self._fast = [_coder(dictionaries[x], FAST_LEVEL) for x in self.languages]
         self._thorough = [_coder(dictionaries[x], THOROUGH_LEVEL) for x in self.languages]
-        self._known = [frozenset(dictionaries[x].split()) for x in self.languages]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """(language, score from 0 to 1). Without a letter the language is unknown, with score 0."""
@@ -92,14 +90,14 @@ class Classifier:
         sizes = [sum(len(coder.compress(piece)) for piece in pieces) for coder in self._fast]
         margin, score = _margin(sizes)
         if margin <= CLEAR_BYTES or score < CLEAR_SCORE:
-            words = set(data.split())
-            sizes = [sum(len(coder.compress(piece)) for piece in pieces) - len(words & known) for coder, known in zip(self._thorough, self._known, strict=True)]
+            pieces += [b" ".join(reversed(piece.split())) for piece in pieces]
+            sizes = [sum(len(coder.compress(piece)) for piece in pieces) for coder in self._thorough]
             _, score = _margin(sizes)
         return self.languages[min(range(len(sizes)), key=sizes.__getitem__)], score
 
 
 def _margin(sizes: list[int]) -> tuple[float, float]:
-    """Bytes between the best and the second-best size, and their share of the latter.
+    """Bytes between the best and the second-best size, and their part of the latter.
 
     A single language has no rival, so its margin is always clear.
     """
