@@ -27,6 +27,8 @@ UNKNOWN = "und"
 #: The labelled sample: at most so many documents and bytes for each language.
 TRAINING_DOCUMENTS = 200
 DICTIONARY_BYTES = 110_000
+#: The texts of a language are ranked in so many parts first.
+SLICES = 16
 #: zstandard levels of the first and of the thorough comparison.
 FAST_LEVEL, THOROUGH_LEVEL = 5, 12
 #: The first margin decides if it is over so many bytes, and gives this score.
@@ -52,8 +54,11 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, size: int =
     language or letters are left out; an empty table gives no dictionaries.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("key"), "text")
-    ranked = usable.select("lang", "key").distinct().withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
-    chosen = F.broadcast(ranked.where(F.col("rank") <= documents).select("lang", "key"))
+    found = usable.select("lang", "key", F.pmod("key", F.lit(SLICES)).alias("slice")).distinct()
+    # The first of each slice, then the first of those: no task ranks all texts of a language.
+    for group in (["lang", "slice"], ["lang"]):
+        found = found.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy("key"))).where(F.col("rank") <= documents)
+    chosen = F.broadcast(found.select("lang", "key"))
     letters = F.substring(F.regexp_replace("text", r"[^\p{L}]+", " "), 1, size)
     texts = usable.join(chosen, ["lang", "key"]).groupBy("lang", "key").agg(F.min(letters).alias("text"))
 
