@@ -16,27 +16,16 @@ PARSE_SCALE = 6
 PARSED_TYPE = "decimal(24,6)"
 
 
-def _digits_sql(text: str) -> str:
-    """The digits of a number without sign, point, exponent and outer zeros."""
-    return f"regexp_replace(regexp_replace({text}, '[eE].*$|[^0-9]', ''), '^0+|0+$', '')"
-
-
 def round_number_sql(expr: str) -> str:
     """Numeric text to ``decimal(38,6)``, rounded once, half to even.
 
-    The text is read to 18 places. If that gives a tie at 6 places that the
-    text isn't, because its further digits were rounded away, their side of
-    the tie decides.
+    Digits after the 17th place of a fraction matter only if they aren't all
+    zeros: then they are more than a tie. So a single 1 stands for them, and
+    reading the number rounds nothing away that could decide. Numbers too
+    large for 30 places are read to 18.
     """
-    wide = f"try_cast({expr} AS decimal(38,18))"
-    read, kept = _digits_sql(expr), _digits_sql(f"CAST({wide} AS string)")
-    beyond = f"{wide} % CAST('0.000001' AS decimal(19,18))"
-    is_tie = f"abs({beyond}) = CAST('0.0000005' AS decimal(19,18))"
-    once = (
-        f"CASE WHEN {is_tie} AND {read} > {kept} THEN round({wide}, {PARSE_SCALE}) "
-        f"WHEN {is_tie} AND {read} < {kept} THEN {wide} - {beyond} ELSE bround({wide}, {PARSE_SCALE}) END"
-    )
-    return f"try_cast({once} AS decimal(38,6))"
+    short = f"regexp_replace({expr}, '^([+-]?[0-9]*[.][0-9]{{17}})[0-9]*[1-9][0-9]*', '$11')"
+    return f"coalesce({', '.join(f'try_cast(bround(try_cast({short} AS decimal(38,{places})), {PARSE_SCALE}) AS decimal(38,6))' for places in (30, 18))})"
 
 
 def parse_number_sql(expr: str) -> str:

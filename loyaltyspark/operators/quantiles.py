@@ -55,6 +55,7 @@ def exact_medians(
     buckets: int = 128,
     accuracy: int = 10_000,
     out: str = "median",
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an
     even count). NULL values are ignored, NULL group keys form no group, and a
@@ -65,11 +66,13 @@ def exact_medians(
     used only when :func:`median_strategy` has bounded the distinct values.
     ``bucketed`` never ranks more than about 1/``buckets`` of a group in one
     task. The result keeps the input scale plus one place (half of a sum).
+    With ``weight``, a row stands for so many equal ones; medians are then
+    ``bucketed``.
     """
-    strategy = strategy or median_strategy(df, value, direct_limit)
+    strategy = "bucketed" if weight else strategy or median_strategy(df, value, direct_limit)
     keys = list(groups) or [_ALL]
     cols = [F.col(g) for g in groups] or [F.lit(0).alias(_ALL)]
-    data = df.select(*cols, F.col(value).alias("_v"))
+    data = df.select(*cols, F.col(value).alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
     for k in keys:
         data = data.where(F.col(k).isNotNull())
     data = data.where(F.col("_v").isNotNull())
@@ -82,7 +85,7 @@ def exact_medians(
         whole = "CAST(CAST(_lo AS BIGINT) + CAST(_hi AS BIGINT) AS DECIMAL(38,0))"
         result = picks.selectExpr(*keys, f"CAST({whole} / 2000000 AS DECIMAL(38,7)) AS {out}")
     else:
-        hist = data.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+        hist = data.groupBy(*keys, "_v").agg(F.sum("_w").alias("_n"))
         result = _bucketed_medians(data, hist, keys, buckets, accuracy, out)
     return result.drop(_ALL) if not groups else result
 
@@ -100,7 +103,7 @@ def _bucketed_medians(
 ) -> DataFrame:
     qs = [i / buckets for i in range(1, buckets)]
     sizes = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_total"),
+        F.sum("_w").alias("_total"),
         F.percentile_approx("_v", qs, accuracy).alias("_bounds"),
     )
     bucket = F.aggregate(

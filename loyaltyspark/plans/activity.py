@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loyaltyspark.operators.joins import bounded_broadcast
 from loyaltyspark.operators.parsing import (
     as_decimal,
     as_month_start,
@@ -116,11 +117,14 @@ def clean_activity(raw: DataFrame, members: DataFrame) -> DataFrame:
 
 def orphan_rows(raw: DataFrame, members: DataFrame) -> DataFrame:
     """Feed rows with a key and month whose key is not a clean member (each
-    occurrence, so a file loaded twice lists its rows twice)."""
+    occurrence, so a file loaded twice lists its rows twice).
+
+    Only distinct keys are shuffled to find those without a member. The rows
+    then look their key up, so rows of members and hot keys stay where they are.
+    """
     rows = usable_rows(typed_feed(raw)).select("source_file", "line_no", *schema.ACTIVITY_KEY)
-    return rows.join(member_keys(members), "loyalty_number", "left_anti").select(
-        "source_file", "line_no", *schema.ACTIVITY_KEY
-    )
+    orphans = rows.select("loyalty_number").distinct().join(member_keys(members), "loyalty_number", "left_anti")
+    return rows.join(bounded_broadcast(orphans), "loyalty_number", "left_semi").select("source_file", "line_no", *schema.ACTIVITY_KEY)
 
 
 def membership_split(merged: DataFrame, members: DataFrame) -> DataFrame:

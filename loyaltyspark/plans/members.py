@@ -102,21 +102,22 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def impute_salaries(lines: DataFrame, direct_limit: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
+def impute_salaries(lines: DataFrame, direct_limit: int = 2_000_000, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fill NULL salaries: education median, then tier median (over the salaries
     after the first fill), then the global median (after both fills).
 
     Each level sees the values filled by the one before. Adds ``salary_source``
     (original, education, loyalty_card or global). Returns the filled lines and
-    the medians as (level, group_value, median_salary).
+    the medians as (level, group_value, median_salary). With ``weight``, a row
+    stands for so many equal lines.
     """
     filled = lines.withColumn("salary_source", F.when(F.col("salary").isNotNull(), F.lit("original")))
-    strategy = median_strategy(lines, "salary", direct_limit)
+    strategy = "bucketed" if weight else median_strategy(lines, "salary", direct_limit)
     medians = []
     for by, level in IMPUTE_LEVELS:
         group = [by] if isinstance(by, str) else list(by)
         filled, med = fill_from_group_median(
-            filled, "salary", group, MEDIAN_TYPE, source_col="salary_source", source_name=level, strategy=strategy
+            filled, "salary", group, MEDIAN_TYPE, source_col="salary_source", source_name=level, strategy=strategy, weight=weight
         )
         if group:
             # A group in which nobody has a salary is reported too, without a median.

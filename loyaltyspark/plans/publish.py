@@ -51,11 +51,13 @@ def published_schema(table: str) -> str:
 def load_clean_tables(
     spark: SparkSession, export_dirs: dict[str, str], database: str, location: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Load the CSV exports into typed tables (full refresh, parents first) and
+    """Load the CSV exports into typed tables (full refresh, parents first), members
+    and activity bucketed by member so that reports join them unshuffled, and
     validate them. Violating rows go to ``location/violations``. Returns (loaded
     rows per table, validation summary)."""
     typed = {name: load_clean_csv(spark, export_dirs[name], published_schema(name)) for name in LOAD_ORDER}
-    publish_tables(spark, [(name, typed[name]) for name in LOAD_ORDER], database, location)
+    by_member = {"members": "loyalty_number", "activity": "loyalty_number"}
+    publish_tables(spark, [(name, typed[name]) for name in LOAD_ORDER], database, location, by_member)
     loaded = {name: spark.table(f"`{database}`.`{name}`") for name in LOAD_ORDER}
     counts = [spark.createDataFrame([(name, loaded[name].count())], "table_name string, loaded_rows bigint")
               for name in LOAD_ORDER]

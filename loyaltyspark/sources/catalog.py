@@ -61,23 +61,35 @@ def publish_tables(
     tables: Sequence[tuple[str, DataFrame]],
     database: str,
     location: str,
+    buckets: Mapping[str, str] | None = None,
 ) -> None:
     """Create ``database`` if missing, then drop and recreate each table in the
     given order (parents before children): a full refresh of the catalog.
 
     Tables are external, stored as Parquet at ``location/<table>`` (a new
     folder): dropping a table removes its catalog entry, never files, so an
-    earlier refresh's data stays readable until its folder is retired. All rows
-    are written before the first table is dropped, so a failure while writing
-    leaves the earlier tables in place.
+    earlier refresh's data stays readable until its folder is retired. All
+    tables are written under interim names before the first is dropped, so a
+    failure while writing leaves the earlier tables in place.
+
+    ``buckets`` names tables to store by the hash of a column, in as many
+    sorted buckets as the session has shuffle partitions. Tables bucketed by
+    the same column join and group on it without a shuffle.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    interim = {name: f"`{database}`.`{name}_{uuid.uuid4().hex[:8]}`" for name, _ in tables}
     for name, df in tables:
-        df.write.mode("errorifexists").parquet(os.path.join(location, name))
+        key = (buckets or {}).get(name)
+        if key:
+            count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        else:
+            writer = df.write
+        writer.format("parquet").option("path", os.path.join(location, name)).saveAsTable(interim[name])
     for name, _ in reversed(tables):
         spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    for name, df in tables:
-        spark.catalog.createTable(f"`{database}`.`{name}`", os.path.join(location, name), "parquet", df.schema)
+    for name, _ in tables:
+        spark.sql(f"ALTER TABLE {interim[name]} RENAME TO `{database}`.`{name}`")
 
 
 def replace_all_or_none(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str) -> dict[str, str]:

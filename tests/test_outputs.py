@@ -18,6 +18,7 @@ from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.catalog import publish_tables
 from loyaltyspark.sources.csv import land_csv_exports, load_clean_csv
 from loyaltyspark.sources.tables import read_table
+from loyaltyspark.streaming import feed
 from loyaltyspark.streaming import members as member_stream
 from tests.conftest import data_dir, rows_of_spark
 
@@ -177,3 +178,30 @@ def test_a_failed_refresh_keeps_the_earlier_tables(spark, tmp_path):
     with pytest.raises(Exception, match="a bad line"):
         publish_tables(spark, [("parent", spark.range(9)), ("child", broken)], "refreshed", str(tmp_path / "second"))
     assert (spark.table("refreshed.parent").count(), spark.table("refreshed.child").count()) == (3, 4)
+
+
+def test_loaded_tables_join_without_a_shuffle(spark, small, tmp_path):
+    jobs.load_clean_tables(spark, small, output_dir=str(tmp_path), database="bucketed_test")
+    members, activity = spark.table("bucketed_test.members"), spark.table("bucketed_test.activity")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = members.join(activity.groupBy("loyalty_number").agg(F.sum("distance").alias("distance")), "loyalty_number")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        report = rows_of_spark(rep.tier_activity(members, activity))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert report == rows_of_spark(jobs.tier_activity(spark, small))
+
+
+def test_a_batch_reads_only_its_months(spark, small, tmp_path):
+    feed.stage_members(CleanTables(spark, small).members, str(tmp_path / "out"))
+    lines = read_table(spark, small, schema.ACTIVITY_RAW)
+    lines.limit(3000).write.parquet(str(tmp_path / "landing"))
+    stream = spark.readStream.schema(lines.schema).parquet(str(tmp_path / "landing"))
+    feed.start_feed_load(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), compact_every=1).awaitTermination()
+    whole = feed.merged_months(spark, str(tmp_path / "out"))
+    months = sorted({r.activity_date for r in whole.select("activity_date").distinct().collect()})
+    one = feed.merged_months(spark, str(tmp_path / "out"), months[:1])
+    assert rows_of_spark(one) == rows_of_spark(whole.where(F.col("activity_date") == months[0])) != []
+    assert 0 < len(one.inputFiles()) and "PartitionFilters: [activity_date" in one._jdf.queryExecution().executedPlan().toString().replace("isnotnull(", "")
