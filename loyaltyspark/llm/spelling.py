@@ -32,7 +32,7 @@ from loyaltyspark.llm.words import mix
 #: A letter, as UTF-8: a-z (texts are lowered first) or U+00C0 to U+00FF.
 LETTER = rb"(?:[a-z]|\xc3[\x80-\xbf])"
 #: A task passes on its counts when it holds so many different words.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 FORWARD, BACKWARD = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: How a word stands at a pair of nodes: whole, without one letter, or the same
 #: again for a letter that repeats the one before it. Skipping either of two
