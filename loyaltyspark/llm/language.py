@@ -36,7 +36,7 @@ CLEAR_BYTES, CLEAR_SCORE = 4, 0.1
 #: Longer texts are compressed in pieces, or they would learn from themselves more than from a dictionary.
 PIECE_BYTES = 8192
 #: Texts with a lower score are rejected.
-MIN_SCORE = 0.08
+MIN_SCORE = 0.05
 
 _NO_LETTER = re.compile(r"[\W\d_]+")
 
