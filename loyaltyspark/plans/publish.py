@@ -17,7 +17,7 @@ from loyaltyspark.plans import schema
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.catalog import current_version, new_run_folder, publish_tables, record_version, replace_all_or_none
-from loyaltyspark.sources.csv import load_clean_csv, load_marked_csv, read_csv_text, write_clean_csv
+from loyaltyspark.sources.csv import land_csv_exports, load_clean_csv, load_marked_csv, read_csv_text, write_clean_csv
 
 LOAD_ORDER = ("members", "calendar", "activity", "dictionary")
 CLEANING_RUNS = "cleaning-runs"
@@ -132,6 +132,18 @@ def clean_and_profile(t: CleanTables, output_dir: str) -> DataFrame:
     return t.spark.createDataFrame(profile, "table_name string, column_name string, row_count bigint, null_values bigint, min_value string, max_value string")
 
 
+def clean_csv_exports(spark: SparkSession, exports: Mapping[str, str], output_dir: str, multiline: bool = True) -> DataFrame:
+    """:func:`clean_and_profile` from delivered CSV files.
+
+    ``exports`` maps the landing tables (``loyalty_history``, ``flight_activity``,
+    ``calendar_days``, ``field_dictionary``) to their CSV files or folders.
+    Without ``multiline``, large files are split, but fields can't hold line breaks.
+    """
+    landing = new_run_folder(spark, "landing")
+    land_csv_exports(spark, exports, landing, multiline)
+    return clean_and_profile(CleanTables(spark, landing, share_feed=True), output_dir)
+
+
 def run_cleaning(t: CleanTables, output_dir: str) -> DataFrame:
     """:func:`clean_and_profile`, returning (table_name, row_count) of the rows written."""
     return clean_and_profile(t, output_dir).select("table_name", "row_count").distinct()
