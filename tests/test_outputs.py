@@ -205,3 +205,43 @@ def test_a_batch_reads_only_its_months(spark, small, tmp_path):
     one = feed.merged_months(spark, str(tmp_path / "out"), months[:1])
     assert rows_of_spark(one) == rows_of_spark(whole.where(F.col("activity_date") == months[0])) != []
     assert 0 < len(one.inputFiles()) and "PartitionFilters: [activity_date" in one._jdf.queryExecution().executedPlan().toString().replace("isnotnull(", "")
+
+
+def test_quarantined_and_valid_rows_make_up_the_clean_tables(spark):
+    """Two rows are spoilt for the test; a member's activity follows it into quarantine."""
+    clean = CleanTables(spark, data_dir("sf0.001"))
+    activity = clean.activity.persist()
+    sound = clean.members.where("length(city) <= 100 AND length(postal_code) <= 20")
+    first, second = [r.loyalty_number for r in activity.join(sound, "loyalty_number", "left_semi").select("loyalty_number").distinct().orderBy("loyalty_number").limit(2).collect()]
+    members = clean.members.withColumn("salary", F.when(F.col("loyalty_number") == first, -1).otherwise(F.col("salary")).cast("decimal(12,2)"))
+    spoilt = activity.withColumn("distance", F.when(F.col("loyalty_number") == second, None).otherwise(F.col("distance")))
+    good_members, good_activity, quarantine = val.quarantine_split(members, spoilt)
+    counts = {r.table_name: r["count"] for r in quarantine.groupBy("table_name").count().collect()}
+    assert good_members.count() + counts["members"] == members.count()
+    assert good_activity.count() + counts["activity"] == activity.count()
+    reasons = {(r.table_name, r.loyalty_number): set(r.reasons) for r in quarantine.where(F.col("loyalty_number").isin(first, second)).collect()}
+    assert "negative_salary" in reasons["members", first] and "parent_quarantined" in reasons["activity", first]
+    assert ("members", second) not in reasons and reasons["activity", second] == {"not_null_distance"}
+    assert good_activity.join(good_members, "loyalty_number", "left_anti").isEmpty()
+
+
+def test_approximate_quantiles_are_near_their_rank(spark, small):
+    clean = CleanTables(spark, small)
+    rows = clean.activity.where("distance IS NOT NULL").join(clean.members, "loyalty_number").select("loyalty_card", "distance").collect()
+    found = jobs.approx_distance_quantiles(spark, small).collect()
+    assert len(found) == 5 * len({r.loyalty_card for r in found}) > 0
+    for r in found:
+        values = [x.distance for x in rows if x.loyalty_card.lower() == r.loyalty_card.lower()]
+        below, upto = sum(v < r.value for v in values), sum(v <= r.value for v in values)
+        slack = 0.01 * len(values) + 1
+        assert r["rows"] == len(values) and r.value in values
+        assert below - slack <= r.quantile * len(values) <= upto + slack
+
+
+def test_report_suite_writes_every_report(spark, small, tmp_path):
+    summary = {r.report_name: r.row_count for r in jobs.exploratory_report_suite(spark, small, output_dir=str(tmp_path)).collect()}
+    folder = only_folder(tmp_path)
+    assert set(summary) == set(os.listdir(folder)) and len(summary) == 8
+    for name in ("tier_value", "monthly_trend", "top_members"):
+        written = rows_of_spark(spark.read.parquet(f"{folder}/{name}"))
+        assert written == rows_of_spark(getattr(jobs, name)(spark, small)) and len(written) == summary[name]
