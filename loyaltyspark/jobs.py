@@ -20,6 +20,7 @@ from loyaltyspark.plans import maintenance as mnt
 from loyaltyspark.plans import models as mdl
 from loyaltyspark.plans import publish as pub
 from loyaltyspark.plans import reports as rep
+from loyaltyspark.plans import scores as sco
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.catalog import new_run_folder, work_root
@@ -327,6 +328,12 @@ def campaign_recruit_activity(spark: SparkSession, source_dir: str) -> DataFrame
     return msp.campaign_recruit_activity(t.members, t.activity)
 
 
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current members scored from 1 to 5 by recency, frequency and value."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return sco.rfm_scores(t.members, t.activity)
+
+
 def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity by month, tier and province with all subtotals."""
     t = CleanTables(spark, source_dir, share_feed=True)

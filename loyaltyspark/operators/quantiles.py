@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loyaltyspark.operators.graph import settle
 from loyaltyspark.operators.joins import bounded_broadcast
 
 _ALL = "_all_rows"
@@ -179,3 +180,28 @@ def fill_from_group_median(
 
 def _scale(decimal_type: str) -> int:
     return int(decimal_type.split(",")[1].rstrip(")"))
+
+
+def greatest_at_ranks(df: DataFrame, value: str, ranks: Sequence[int]) -> list:
+    """The values of ``value`` at the given ranks, counted from the greatest as 1;
+    None for a rank beyond the values that are not NULL.
+
+    Values are counted, sorted by ranges and stored. The sizes of the ranges,
+    few rows, tell which of them holds a rank; only that one is searched.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("_v")).agg(F.count("*").alias("_n"))
+    ranges = settle(counts.orderBy(F.desc("_v")).withColumn("_part", F.spark_partition_id()))
+    sizes = ranges.groupBy("_part").agg(F.sum("_n").alias("size")).orderBy("_part").collect()
+    found = []
+    for rank in ranks:
+        before = 0
+        for part, size in sizes:
+            if before < rank <= before + size:
+                upto = F.sum("_n").over(Window.partitionBy("_part").orderBy(F.desc("_v")))
+                inside = ranges.where(F.col("_part") == part).withColumn("_upto", upto)
+                found.append(inside.where(F.col("_upto") >= rank - before).agg(F.max("_v")).first()[0])
+                break
+            before += size
+        else:
+            found.append(None)
+    return found
