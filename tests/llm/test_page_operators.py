@@ -29,6 +29,37 @@ def test_main_text_has_every_part_of_the_content():
     assert page_text.main_text(articles) == page_text.main_text(beside) == "\n".join(lines)
 
 
+def test_class_names_are_only_hints():
+    body = ARTICLE[ARTICLE.index("<p>"):]
+    comments = f'<div id="comments"><article class="comment">{"I disagree with all of this, at some length. " * 9}</article></div>'
+    aside = '<div class="sidebar">Some other things that one may want to read after this.</div>'
+    pages = (
+        f'<div class="layout with-sidebar"><article>{ARTICLE}</article>{aside}</div>',
+        f'<div class="content sidebar"><article>{ARTICLE}</article></div>{aside}',
+        f'<article class="post comments-open">{ARTICLE}</article>{comments}',
+        f'<article><p class="disclaimer">Paid for by somebody else.{ARTICLE}</article>',
+        f'<article><div class="article-header"><h1>A title</h1></div>{body}</article>',
+        f'<div><div class="article-header"><h1>A title</h1></div>{body}</div>{comments}',
+    )
+    for page in pages:
+        assert page_text.main_text(f"<body>{page}</body>") == TEXT
+
+
+def test_unmarked_menus_and_adverts_are_left_out():
+    links = [f'<a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")]
+    advert = "<div>Buy now, this is a long advert with many words in it.</div>"
+    for menu in (f"<div>{' '.join(links)}</div>", f"<div><ul><li>{'<li>'.join(links)}</ul></div>"):
+        assert page_text.main_text(f"<body>{menu}{advert}<div>{ARTICLE}</div>{advert}</body>") == TEXT
+
+
+def test_unclosed_elements_stand_side_by_side():
+    for opening, tag in (("<table><tr>", "<td>"), ("<ul>", "<li>"), ("<dl>", "<dd>"), ("", "<p>")):
+        page = page_text.PageBlocks()
+        page.feed(opening + f"{tag}cell" * 500)
+        assert len(page._open) <= 4
+        assert page_text.main_text(opening + f"{tag}cell" * 500) == "\n".join(["cell"] * 500)
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, None, f"<article>{ARTICLE}</article>", 0), (2, "u", None, 0)], "page_id bigint, url string, html string, text int")
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in page_text.extract_pages(pages).collect()} == {1: (TEXT, len(TEXT)), 2: ("", 0)}
