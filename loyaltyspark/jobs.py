@@ -13,14 +13,17 @@ from loyaltyspark.plans import analysis as ana
 from loyaltyspark.plans import approx as apx
 from loyaltyspark.plans import audit as aud
 from loyaltyspark.plans import deliveries as dlv
+from loyaltyspark.plans import habits as hab
 from loyaltyspark.plans import members as mem
 from loyaltyspark.plans import membership as msp
 from loyaltyspark.plans import reference_tables as ref
 from loyaltyspark.plans import maintenance as mnt
 from loyaltyspark.plans import models as mdl
+from loyaltyspark.plans import orphans as orp
 from loyaltyspark.plans import publish as pub
 from loyaltyspark.plans import reports as rep
 from loyaltyspark.plans import scores as sco
+from loyaltyspark.plans import sharing as shr
 from loyaltyspark.plans import validation as val
 from loyaltyspark.plans.clean import CleanTables
 from loyaltyspark.sources.catalog import new_run_folder, work_root
@@ -130,6 +133,14 @@ def find_orphan_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return act.orphan_rows(t.raw.activity(), t.member_keys)
 
 
+def orphan_activity_causes(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each gap in the members export costs in activity. Writes the feed rows
+    without a member, each with its cause, to a new folder under ``output_dir``."""
+    t = CleanTables(spark, source_dir)
+    orphans = orp.orphans_with_cause(t.feed, t.member_lines, t.member_keys)
+    return orp.orphan_activity_causes(_written(orphans, new_run_folder(spark, "orphans", output_dir), "orphans"))
+
+
 def cleaning_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The twenty defect counters, also written as one headed CSV file in a new
     folder under ``output_dir``."""
@@ -334,6 +345,34 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return sco.rfm_scores(t.members, t.activity)
 
 
+def campaign_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flights of the promotion's recruits beside those of comparable standard recruits."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return msp.campaign_effect(t.members, t.activity)
+
+
+def return_after_silence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely members are to fly again after months without a flight."""
+    t = CleanTables(spark, source_dir, share_feed=True)
+    return hab.return_after_silence(t.members, t.activity)
+
+
+def points_redemption_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the points earned in each month are redeemed, the oldest first."""
+    return hab.points_redemption_lag(CleanTables(spark, source_dir, share_feed=True).activity)
+
+
+def share_members_anonymously(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profiles that at least ten members share. Writes one row per released member
+    and the number of those withheld to a new folder under ``output_dir``."""
+    folder = new_run_folder(spark, "shared-profiles", output_dir)
+    profiled = shr.profiled_members(CleanTables(spark, source_dir).members)
+    levels = shr.hide_fields(profiled)
+    _written(shr.released_members(profiled, levels), folder, "members")
+    _written(shr.withheld_members(levels), folder, "withheld")
+    return shr.released_profiles(levels)
+
+
 def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Activity by month, tier and province with all subtotals."""
     t = CleanTables(spark, source_dir, share_feed=True)
@@ -356,6 +395,12 @@ def activity_month_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return dlv.activity_month_coverage(CleanTables(spark, source_dir).feed)
 
 
+def trend_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's totals as they were known after every delivery."""
+    t = CleanTables(spark, source_dir)
+    return dlv.trend_restatements(t.feed, t.member_keys)
+
+
 def repair_double_loads(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Member-months that double loading touched. Writes the activity table with
     each delivered line counted once to a new folder under ``output_dir``."""

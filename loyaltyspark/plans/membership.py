@@ -118,6 +118,33 @@ def campaign_recruit_activity(members: DataFrame, activity: DataFrame) -> DataFr
     )
 
 
+def campaign_effect(members: DataFrame, activity: DataFrame) -> DataFrame:
+    """Mean monthly flights of the promotion's recruits beside those of standard
+    recruits who are alike: enrolled in the same month, with the same tier and education.
+
+    Members and flights are summed per group of alike members first. A standard
+    group weighs as much as the recruits that it is compared with.
+    """
+    alike = ["enrollment_date", "card", "education_key"]
+    kind = folded(F.col("enrollment_type"))
+    kinds = {"promotion": kind == folded(F.lit(PROMOTION)), "standard": kind == folded(F.lit(STANDARD))}
+    keys = members.select(
+        "loyalty_number", "enrollment_date", folded(F.col("loyalty_card")).alias("card"), folded(F.col("education")).alias("education_key"),
+        *[is_kind.alias(name) for name, is_kind in kinds.items()]).where("promotion OR standard")
+    groups = keys.groupBy(*alike).agg(*[F.count_if(name).alias(f"{name}_members") for name in kinds]).where("promotion_members > 0 AND standard_members > 0")
+    flights = activity.where("total_flights > 0").select("loyalty_number", F.col("activity_date").alias("activity_month"), "total_flights").join(keys, "loyalty_number")
+    flights = flights.groupBy(*alike, "activity_month").agg(*[F.sum(F.when(F.col(name), F.col("total_flights"))).alias(f"{name}_flights") for name in kinds])
+    latest = F.lit(activity.agg(F.max("activity_date")).first()[0]).cast("date")
+    reported = activity.select(F.col("activity_date").alias("activity_month")).distinct()
+    months = groups.select("*", every_month(F.add_months("enrollment_date", 1), latest).alias("activity_month")).join(reported, "activity_month", "left_semi")
+    rows = months.join(flights, [*alike, "activity_month"], "left").fillna(0, ["promotion_flights", "standard_flights"])
+    comparable = F.col("promotion_members") * F.col("standard_flights") / F.col("standard_members")
+    recruits = F.sum("promotion_members")
+    return rows.groupBy("activity_month").agg(
+        recruits.alias("promotion_members"), F.sum("standard_members").alias("standard_members"),
+        (F.sum("promotion_flights") / recruits).alias("promotion_flights"), (F.sum(comparable) / recruits).alias("comparable_flights"))
+
+
 def coded_values(members: DataFrame) -> DataFrame:
     """(loyalty_number, column_name, value, documented) for the coded fields of each member."""
     values = members.unpivot("loyalty_number", list(DOCUMENTED_VALUES), "column_name", "value")

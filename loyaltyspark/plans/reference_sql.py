@@ -698,6 +698,98 @@ SELECT coalesce(l.column_name, f.column_name) AS column_name, coalesce(l.value,
        l.value IS NOT NULL AS documented, coalesce(f.n, 0) AS member_count
 FROM listed l FULL JOIN found f ON f.column_name = l.column_name AND f.k = {_fold("l.value")}"""
 
+ORPHAN_ACTIVITY_CAUSES_SQL = _MA + f"""
+, lacking AS (
+    SELECT loyalty_number, list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in sorted((*_TEXT, "enrollment_date")))}],
+                                       lambda x: x IS NOT NULL) AS missing
+    FROM member_lines WHERE loyalty_number IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY loyalty_number ORDER BY len(missing), line_no) = 1)
+SELECT coalesce(array_to_string(l.missing, ','), 'not_exported') AS cause, count(DISTINCT f.loyalty_number) AS orphan_keys, count(*) AS orphan_rows,
+       CAST(coalesce(sum(f.total_flights), 0) AS DECIMAL(38,6)) AS lost_flights, CAST(coalesce(sum(f.distance), 0) AS DECIMAL(38,6)) AS lost_distance
+FROM feed f LEFT JOIN lacking l USING (loyalty_number)
+WHERE f.loyalty_number IS NOT NULL AND f.activity_date IS NOT NULL AND f.loyalty_number NOT IN (SELECT loyalty_number FROM members)
+GROUP BY 1"""
+
+RETURN_AFTER_SILENCE_SQL = _MA + f"""
+, flown AS (
+    SELECT loyalty_number, activity_date AS month, least((SELECT max(activity_date) FROM activity), cancellation_date) AS until
+    FROM activity JOIN members USING (loyalty_number)
+    WHERE total_flights > 0 AND (cancellation_date IS NULL OR activity_date <= cancellation_date))
+, followed AS (
+    SELECT n, EXISTS (FROM flown g WHERE g.loyalty_number = f.loyalty_number AND date_diff('month', f.month, g.month) = n + 1) AS returned
+    FROM flown f, range((SELECT date_diff('month', min(month), max(until)) FROM flown)) lengths(n)
+    WHERE date_diff('month', f.month, f.until) > n
+      AND NOT EXISTS (FROM flown g WHERE g.loyalty_number = f.loyalty_number AND date_diff('month', f.month, g.month) BETWEEN 1 AND n))
+SELECT CAST(n AS INT) AS silent_months, count(*) AS at_risk, count(*) FILTER (WHERE returned) AS returned,
+       CAST({_ratio("count(*) FILTER (WHERE returned)", "count(*)", factor=100)} AS DECIMAL(10,2)) AS return_pct
+FROM followed GROUP BY n"""
+
+POINTS_REDEMPTION_LAG_SQL = _MA + """
+, earned AS (
+    SELECT loyalty_number, activity_date AS month, points_accumulated AS points,
+           sum(points_accumulated) OVER (PARTITION BY loyalty_number ORDER BY activity_date) AS upto
+    FROM activity WHERE points_accumulated > 0)
+, redeemed AS (
+    SELECT loyalty_number, activity_date AS month, points_redeemed AS points,
+           sum(points_redeemed) OVER (PARTITION BY loyalty_number ORDER BY activity_date) AS upto
+    FROM activity WHERE points_redeemed > 0)
+, both_months AS (
+    SELECT loyalty_number, e.month AS earned_month, r.month AS redeemed_month,
+           least(e.upto, r.upto) - greatest(e.upto - e.points, r.upto - r.points) AS points
+    FROM earned e JOIN redeemed r USING (loyalty_number))
+, matched AS (SELECT * FROM both_months WHERE points > 0)
+, parts AS (
+    SELECT * FROM matched
+    UNION ALL
+    SELECT loyalty_number, month, NULL, points - coalesce((SELECT sum(m.points) FROM matched m WHERE m.loyalty_number = e.loyalty_number AND m.earned_month = e.month), 0)
+    FROM earned e
+    UNION ALL
+    SELECT loyalty_number, NULL, month, points - coalesce((SELECT sum(m.points) FROM matched m WHERE m.loyalty_number = r.loyalty_number AND m.redeemed_month = r.month), 0)
+    FROM redeemed r)
+SELECT earned_month, redeemed_month, CAST(sum(points) AS DECIMAL(38,2)) AS points, count(*) AS members FROM parts WHERE points > 0 GROUP BY 1, 2"""
+
+TREND_RESTATEMENTS_SQL = _MA + """
+, arrived AS (
+    SELECT loyalty_number, activity_date AS month, CAST(timezone('UTC', received_at) AS DATE) AS day, total_flights, distance
+    FROM feed WHERE activity_date IS NOT NULL AND loyalty_number IN (SELECT loyalty_number FROM members))
+, known AS (
+    SELECT month, d.day AS known_on, loyalty_number, CAST(round_even(sum(total_flights), 0) AS BIGINT) AS flights, CAST(round_even(sum(distance), 0) AS BIGINT) AS distance
+    FROM (SELECT DISTINCT month, day FROM arrived) d JOIN arrived a USING (month) WHERE a.day <= d.day GROUP BY ALL)
+, totals AS (
+    SELECT month AS activity_month, known_on, count(*) AS member_months, CAST(sum(flights) AS BIGINT) AS total_flights, CAST(sum(distance) AS BIGINT) AS total_distance
+    FROM known GROUP BY ALL)
+SELECT *, coalesce(total_flights, 0) - coalesce(lag(total_flights) OVER (PARTITION BY activity_month ORDER BY known_on), 0) AS flights_change
+FROM totals"""
+
+CAMPAIGN_EFFECT_SQL = _MA + f"""
+, kinds AS (SELECT *, lower(enrollment_type) AS kind, {_fold("loyalty_card")} AS card, {_fold("education")} AS degree FROM members)
+, pairs AS (
+    SELECT p.loyalty_number AS recruit, s.loyalty_number AS other, p.enrollment_date
+    FROM kinds p JOIN kinds s USING (enrollment_date, card, degree) WHERE p.kind = '2018 promotion' AND s.kind = 'standard')
+, months AS (SELECT DISTINCT activity_date AS month FROM activity)
+, compared AS (
+    SELECT month, recruit, coalesce(any_value(a.total_flights), 0) AS flights, avg(coalesce(b.total_flights, 0)) AS comparable
+    FROM pairs JOIN months ON month > enrollment_date
+    LEFT JOIN activity a ON a.loyalty_number = recruit AND a.activity_date = month
+    LEFT JOIN activity b ON b.loyalty_number = other AND b.activity_date = month
+    GROUP BY month, recruit)
+SELECT month AS activity_month, count(*) AS promotion_members,
+       (SELECT count(DISTINCT other) FROM pairs WHERE enrollment_date < month) AS standard_members,
+       avg(flights) AS promotion_flights, avg(comparable) AS comparable_flights
+FROM compared GROUP BY month"""
+
+_PROFILE = ("province", "enrollment_year", "education", "marital_status", "gender", "loyalty_card")
+SHARE_MEMBERS_ANONYMOUSLY_SQL = _with(MEMBER_CTES) + f"""
+, left0 AS (
+    SELECT {", ".join(f"{c}_labels.label AS {c}" for c in _PROFILE if c != "enrollment_year")}, CAST(year(enrollment_date) AS INT) AS enrollment_year, clv
+    FROM members m {" ".join(f"JOIN {_labels(c)} {c}_labels ON {c}_labels.k = {_fold('m.' + c)}" for c in _PROFILE if c != "enrollment_year")})
+""" + "".join(f"""
+, counted{n} AS (SELECT *, count(*) OVER ({"PARTITION BY " + ", ".join(_PROFILE[n:]) if _PROFILE[n:] else ""}) AS alike FROM left{n})
+, left{n + 1} AS (SELECT * EXCLUDE (alike) FROM counted{n} WHERE alike < 10)""" for n in range(len(_PROFILE) + 1)) + "\n" + "\nUNION ALL ".join(
+    f"""SELECT {", ".join(f"NULL AS {c}" if place < n else c for place, c in enumerate(_PROFILE))}, count(*) AS members,
+       CAST({_ratio("sum(clv)", "count(clv)")} AS DECIMAL(14,2)) AS avg_clv
+FROM counted{n} WHERE alike >= 10 GROUP BY {", ".join(_PROFILE[n:]) or "()"} HAVING count(*) > 0""" for n in range(len(_PROFILE) + 1))
+
 QUERIES = {
     "clean_members": CLEAN_MEMBERS_SQL,
     "clean_activity": CLEAN_ACTIVITY_SQL,
@@ -760,6 +852,12 @@ QUERIES = {
     "activity_month_coverage": ACTIVITY_MONTH_COVERAGE_SQL,
     "repair_double_loads": REPAIR_DOUBLE_LOADS_SQL,
     "check_documented_values": CHECK_DOCUMENTED_VALUES_SQL,
+    "orphan_activity_causes": ORPHAN_ACTIVITY_CAUSES_SQL,
+    "return_after_silence": RETURN_AFTER_SILENCE_SQL,
+    "points_redemption_lag": POINTS_REDEMPTION_LAG_SQL,
+    "trend_restatements": TREND_RESTATEMENTS_SQL,
+    "campaign_effect": CAMPAIGN_EFFECT_SQL,
+    "share_members_anonymously": SHARE_MEMBERS_ANONYMOUSLY_SQL,
 }
 
 
