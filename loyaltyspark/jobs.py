@@ -13,6 +13,7 @@ from loyaltyspark.plans import analysis as ana
 from loyaltyspark.plans import approx as apx
 from loyaltyspark.plans import audit as aud
 from loyaltyspark.plans import deliveries as dlv
+from loyaltyspark.plans import forecasts as fct
 from loyaltyspark.plans import habits as hab
 from loyaltyspark.plans import members as mem
 from loyaltyspark.plans import membership as msp
@@ -362,6 +363,12 @@ def points_redemption_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     return hab.points_redemption_lag(CleanTables(spark, source_dir, share_feed=True).activity)
 
 
+def flight_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly flights per tier and province: the latest half year as a test, and the next one."""
+    t = CleanTables(spark, source_dir)
+    return fct.flight_forecast(t.members, t.activity)
+
+
 def share_members_anonymously(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profiles that at least ten members share. Writes one row per released member
     and the number of those withheld to a new folder under ``output_dir``."""
