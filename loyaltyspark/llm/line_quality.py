@@ -25,13 +25,16 @@ MAX_LOST = 0.3
 REPEAT_WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 LONG_LINE = 12
+#: A stock phrase in a longer line is part of what the text tells.
+STOCK_LINE = 15
 
 _BOILERPLATE = re.compile(
-    r"all rights reserved|privacy policy|terms of (use|service)|cookie|subscribe to|sign (in|up)\b|log ?in\b|"
+    r"all rights reserved|privacy policy|terms of (use|service)|cookie (policy|settings|notice)|(uses?|accept|all|our) cookies|subscribe to|sign (in|up)\b|log ?in\b|"
     r"click here|read more|share (this|on)|powered by|enable javascript|skip to (main )?content|©", re.IGNORECASE
 )
 _SYMBOL = re.compile(f"[{re.escape(SYMBOLS)}]")
-_SENTENCE = re.compile("[.!?…。！？:;]")
+# Marks that end or divide sentences: Latin, Greek, Chinese and Japanese, Arabic, Urdu, Hindi, Armenian, Ethiopic, Burmese, Khmer, Tibetan.
+_SENTENCE = re.compile("[.!?…:;·。．｡！？：；؟؛۔।॥։።၊။។།]")
 _BLANK = " \t\n\r\v\f"
 
 
@@ -43,7 +46,7 @@ def is_navigation(line: str, words: list[str]) -> bool:
 
 def is_boilerplate(line: str, words: list[str]) -> bool:
     """A short line that carries a stock phrase of web pages."""
-    return len(words) <= 30 and _BOILERPLATE.search(line) is not None
+    return len(words) <= STOCK_LINE and _BOILERPLATE.search(line) is not None
 
 
 def is_symbols(line: str, words: list[str]) -> bool:

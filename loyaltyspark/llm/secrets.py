@@ -3,12 +3,15 @@
 Candidates are found by pattern. Each candidate's value is then counted over
 the whole corpus: in how many documents (repositories) it stands and under how
 many sources (owners). A value that several owners publish is an example or a
-placeholder; one that belongs to few owners looks like a live credential.
+placeholder, and so is one that a single owner repeats in very many documents;
+one that belongs to few owners and documents looks like a live credential.
 
 Everything is DataFrame functions. Values are counted per owner first, so one
 value copied into a large share of all documents costs no task more than its
 own rows.
 
+Only hashes and positions of values are written to the work folder.
+
 Positions are code points, the end exclusive. A null text has no candidates,
 a null source is an owner of its own, and repeated documents count again.
 """
@@ -23,6 +26,8 @@ from loyaltyspark.llm.staging import stage
 
 #: A value found under more owners than this is a copied example.
 MAX_OWNERS = 3
+#: So is a value found in more documents than this, whoever owns them.
+MAX_DOCUMENTS = 100
 MASK = "[secret removed]"
 
 # Kind, pattern, the group that holds the value, and the value's least length.
@@ -42,7 +47,8 @@ KINDS = BASE_KINDS + FORMAT_KINDS
 
 
 def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, kind, end, value) for one kind of candidate.
+    """Array of (start, kind, end, length, value) for one kind of candidate: the
+    value's length and hash. It is the last part of the match.
 
     The texts between matches and the matches themselves alternate, so their
     lengths add up to the positions.
@@ -50,15 +56,17 @@ def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Col
     expression = F.lit(pattern)
     between, whole, value = F.split(text, pattern, -1), F.regexp_extract_all(text, expression, F.lit(0)), F.regexp_extract_all(text, expression, F.lit(group))
     steps = F.zip_with(F.slice(between, 1, F.size(whole)), F.arrays_zip(whole.alias("whole"), value.alias("value")), lambda gap, m: F.struct(
-        F.length(gap).alias("gap"), F.length(m["whole"]).alias("size"), m["value"].alias("value")))
-    kind = F.struct(F.lit(0).alias("start"), F.lit(rank).alias("kind"), F.lit(0).alias("end"), F.lit("").alias("value"))
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.filter(F.array(kind), lambda _: F.lit(False)).alias("found")), lambda acc, m: F.struct(
-        (acc["at"] + m["gap"] + m["size"]).alias("at"),
-        F.when(F.length(m["value"]) >= least, F.concat(acc["found"], F.array(F.struct(
-            (acc["at"] + m["gap"]).alias("start"), F.lit(rank).alias("kind"), (acc["at"] + m["gap"] + m["size"]).alias("end"), m["value"].alias("value"),
-        )))).otherwise(acc["found"]).alias("found"),
-    ), lambda acc: acc["found"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.filter(F.array(kind), lambda _: F.lit(False)))
+        F.length(gap).alias("gap"), F.length(m["whole"]).alias("size"), F.length(m["value"]).alias("length"), F.sha2(m["value"], 256).alias("value")))
+    none = F.filter(F.array(F.struct(F.lit(0).alias("start"), F.lit(rank).alias("kind"), F.lit(0).alias("end"), F.lit(0).alias("length"), F.lit("").alias("value"))),
+                    lambda _: F.lit(False))
+
+    def place(acc: Column, m: Column) -> Column:
+        start, end = acc["at"] + m["gap"], acc["at"] + m["gap"] + m["size"]
+        span = F.struct(start.alias("start"), F.lit(rank).alias("kind"), end.alias("end"), m["length"].alias("length"), m["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(m["length"] >= least, F.concat(acc["found"], F.array(span))).otherwise(acc["found"]).alias("found"))
+
+    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), place, lambda acc: acc["found"])
+    return F.when(text.rlike(pattern), placed).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
@@ -72,26 +80,28 @@ def _count(rank: int) -> Column:
 
 
 def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source") -> DataFrame:
-    """Every document with its candidates: (start, kind, end, value), by start.
+    """Every document with its candidates: (start, kind, end, length, value), by kind.
 
-    ``row`` numbers the rows, so repeated or missing identifiers stay apart.
+    ``row`` numbers the rows, so repeated or missing identifiers stay apart, and
+    ``text_hash`` tells the texts of equal identifiers apart.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     parts = [_spans(text, rank, *kind[1:]) for rank, kind in enumerate(KINDS)]
-    return documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column), F.col(owner_column).alias("owner"), F.concat(*parts).alias("candidates"))
+    return documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column), F.col(owner_column).alias("owner"), F.xxhash64(text).alias("text_hash"), F.concat(*parts).alias("candidates"))
 
 
 def value_owners(candidates: DataFrame) -> DataFrame:
     """For each value's hash: its distinct documents and owners in the whole corpus."""
-    values = candidates.select("row", "owner", F.explode(F.array_distinct(F.transform("candidates", lambda x: F.sha2(x["value"], 256)))).alias("value"))
+    values = candidates.select("row", "owner", F.explode(F.array_distinct("candidates.value")).alias("value"))
     per_owner = values.groupBy("value", "owner").agg(F.count("*").alias("documents"))
     return per_owner.groupBy("value").agg(F.sum("documents").alias("n_documents"), F.count("*").alias("n_owners"))
 
 
-def classify_candidates(candidates: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """One row per candidate with ``live``: whether few enough owners have its value."""
-    rows = candidates.select("row", F.explode("candidates").alias("candidate")).withColumn("value", F.sha2("candidate.value", 256))
-    return rows.join(value_owners(candidates), "value").select("row", "candidate", "n_documents", "n_owners", (F.col("n_owners") <= max_owners).alias("live"))
+def classify_candidates(candidates: DataFrame, max_owners: int = MAX_OWNERS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """One row per candidate with ``live``: whether few enough owners and documents have its value."""
+    rows = candidates.select("row", F.explode("candidates").alias("candidate")).withColumn("value", F.col("candidate.value"))
+    live = (F.col("n_owners") <= max_owners) & (F.col("n_documents") <= max_documents)
+    return rows.join(value_owners(candidates), "value").select("row", "candidate", "n_documents", "n_owners", live.alias("live"))
 
 
 def secret_report(documents: DataFrame) -> DataFrame:
@@ -119,11 +129,14 @@ def mask_live_secrets(documents: DataFrame, id_column: str = "doc_id", text_colu
     text where there is such a column.
     """
     found = stage(find_candidates(documents, id_column, text_column), "secret-candidates")
-    live = classify_candidates(found).where("live").join(found.select("row", F.col(id_column).alias("_owner_id")), "row")
-    values = live.groupBy("_owner_id").agg(F.collect_set("candidate.value").alias("_secrets"))
-    joined = documents.join(values.hint("shuffle_hash"), documents[id_column].eqNullSafe(values["_owner_id"]), "left")
-    longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.when(F.col("_secrets").isNull(), F.col(text_column)).otherwise(
+    keys = found.select("row", F.col(id_column).alias("_id"), F.col("text_hash").alias("_text_hash"))
+    live = classify_candidates(found).where("live").join(keys, "row")
+    places = live.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct((F.col("candidate.end") - F.col("candidate.length")).alias("start"), "candidate.length")).alias("_places"))
+    same_text = documents[id_column].eqNullSafe(places["_id"]) & (F.xxhash64(F.coalesce(documents[text_column], F.lit(""))) == places["_text_hash"])
+    joined = documents.join(places.hint("shuffle_hash"), same_text, "left")
+    values = F.array_distinct(F.transform("_places", lambda x: F.substring(F.col(text_column), x["start"] + 1, x["length"])))
+    longest_first = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
+    clean = F.when(F.col("_places").isNull(), F.col(text_column)).otherwise(
         F.aggregate(longest_first, F.col(text_column), lambda text, secret: F.replace(text, secret, F.lit(mask))))
     changed = {text_column: clean} | ({"n_chars": F.length(clean).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
     return joined.select(*(changed.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns))
