@@ -18,6 +18,8 @@ from loyaltyspark.operators.fill import forward_fill
 from loyaltyspark.operators.graph import connected_components
 from loyaltyspark.operators.parsing import as_whole, parse_number_columns
 from loyaltyspark.operators.quantiles import exact_medians
+from loyaltyspark.plans import schema
+from loyaltyspark.plans.activity import PLAIN_ROW, parse_feed
 from loyaltyspark.plans.reports import fold_labels
 
 
@@ -141,3 +143,24 @@ def test_numbers_are_rounded_once(spark, text, value):
     expected = value and Decimal(value)
     assert parse_number_columns(one, {"number": "text"}).first()["number"] == expected
     assert one.select(parse_number("text")).first()[0] == expected
+
+
+def test_plain_feed_rows_parse_like_the_cleaned_ones(spark):
+    """Padding sends a row through cleaning, which must give the values of the plain row."""
+    rows = [
+        ("7", "2017", "1", "3", "12.5", "0.000001", "0", "12."), ("123456789012345678", "2017", "012", "1", "1", "1", "1", "1"),
+        ("7", "0999", "1", "1", "1", "1", "1", "1"), ("7", "2017", "13", "1", "1", "1", "1", "1"), ("5|2017", "1", None, "1", "1", "1", "1", "1"),
+        ("7.0", "2017", "7", "-1", "n/a", "1.0000005", ".5", "12345678901234567.123456"), ("007", "2017", "07", "00", "1e3", "1", "1", None),
+    ]
+    columns = ", ".join(f"{c} string" for c in schema.ACTIVITY_TEXT_COLUMNS)
+    plain = spark.createDataFrame(rows, columns).selectExpr("'f' AS source_file", "1L AS line_no", "timestamp '2017-02-02' AS received_at", "*")
+    padded = plain.selectExpr("source_file", "line_no", "received_at", *[f"concat(' ', {c}, '\t') AS {c}" for c in schema.ACTIVITY_TEXT_COLUMNS])
+    parsed = parse_feed(plain).collect()
+    assert parsed == parse_feed(padded).collect()
+    assert [(r.loyalty_number, str(r.activity_date)) for r in parsed] == [
+        (7, "2017-01-01"), (123456789012345678, "2017-12-01"), (7, "None"), (7, "None"), (None, "None"), (7, "2017-07-01"), (7, "2017-07-01")]
+
+
+def test_plain_feed_rows_skip_the_step_by_step_parse(spark):
+    rows = spark.createDataFrame([("7|2017|1|3|12.5|0.10|0|0|", True), ("7|2017|1|3|n/a|0.10|0|0|", False), (" 7|2017|1|3|1|0|0|0|", False)], "fields string, plain boolean")
+    assert rows.where(F.col("fields").rlike(PLAIN_ROW) != F.col("plain")).count() == 0
