@@ -4,10 +4,12 @@ members, CSV round trips and validation modes, on the sf0.01 tables."""
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from loyaltyspark import jobs
 from loyaltyspark.plans import approx as apx
 from loyaltyspark.plans import models as mdl
 from loyaltyspark.plans import publish as pub
@@ -113,3 +115,28 @@ def test_checks_catch_planted_violations(spark):
     assert lengths == 1
     dupes = val.key_counts(members, "members").where("rows > 1").count()
     assert dupes == 1
+
+
+@pytest.mark.parametrize("job, features", [
+    ("member_segments", "member_features"), ("clv_model", "member_features"), ("churn_model", "churn_features"),
+])
+def test_fitting_does_not_compute_features_again(spark, monkeypatch, job, features):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    def rows_computed_while_fitting(rows):
+        before = computed.value
+        read = [len(rows.collect()) for _ in range(2)]
+        fitted.append((read, computed.value - before))
+        return rows, None
+
+    fitted = []
+    monkeypatch.setattr(jobs, "CleanTables", lambda *_, **__: SimpleNamespace(members=None, activity=None))
+    monkeypatch.setattr(mdl, features, lambda *_: spark.range(5).select(counted("id").alias("loyalty_number")))
+    monkeypatch.setattr(mdl, job, rows_computed_while_fitting)
+    getattr(jobs, job)(spark, "")
+    assert fitted == [([5, 5], 0)]
